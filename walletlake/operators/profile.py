@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.timeparts import year_month_key
 from walletlake.operators.enrich import ENRICHED_CTE, FLOWS
-from walletlake.session import ensure_checkpoint_dir
+from walletlake.session import materialize as materialize_frame
 
 ACCT = "payer_account_id"
 GRAINS = ("month_of_year", "year_month")
@@ -216,8 +216,7 @@ class ProfileParts:
             # The cells feed three consumers (numbers, product ranks, latest timestamp).
             # Writing them once to the shared checkpoint folder keeps the fact table to a
             # single scan and cuts the lineage, so a lost executor does not rescan it.
-            ensure_checkpoint_dir(enriched.sparkSession)
-            cells = cells.checkpoint(eager=True)
+            cells = materialize_frame(cells, "profile-cells")
         self.cells = cells
         self.month_cells = month_cells(self.cells)
         self.latest = latest_timestamp(self.cells)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster deployment should carry; local runs get the same semantics.
 RECOMMENDED_CONF = {
@@ -63,3 +63,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint directory for one run."""
     return f"{checkpoint_root(spark)}/walletlake-work/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the written files instead of recomputing
+    the inputs) and lets every later consumer prune columns from a columnar copy.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
