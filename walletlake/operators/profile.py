@@ -96,13 +96,24 @@ def profile_cells(enriched: DataFrame, grain: str = "month_of_year",
     return enriched.groupBy(*keys).agg(*aggs)
 
 
-def month_cells(cells: DataFrame) -> DataFrame:
-    """Roll product cells up to (account, month_key) cells."""
+def _cell_sums() -> list[str]:
     sums = ["rows", "flow_rows", "revenue", "dated_revenue", "dated_rows", "reward", "usage"]
     for _, stem in FLOWS:
         sums += [f"{stem}_rows", f"{stem}_amount", f"{stem}_count"]
+    return sums
+
+
+def month_cells(cells: DataFrame) -> DataFrame:
+    """Roll product cells up to (account, month_key) cells."""
     return (cells.groupBy(ACCT, "month_key")
-            .agg(*[F.sum(c).alias(c) for c in sums], F.max("max_dates").alias("max_dates")))
+            .agg(*[F.sum(c).alias(c) for c in _cell_sums()], F.max("max_dates").alias("max_dates")))
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Combine cells of the same (account, month_key, product_name), e.g. stored cells
+    and the cells of newly arrived rows; the result does not depend on arrival order."""
+    return (cells.groupBy(ACCT, "month_key", "product_name")
+            .agg(*[F.sum(c).alias(c) for c in _cell_sums()], F.max("max_dates").alias("max_dates")))
 
 
 def latest_timestamp(cells: DataFrame) -> Column:
@@ -217,12 +228,24 @@ class ProfileParts:
             # Writing them once to the shared checkpoint folder keeps the fact table to a
             # single scan and cuts the lineage, so a lost executor does not rescan it.
             cells = materialize_frame(cells, "profile-cells")
+        self._build(cells)
+
+    @classmethod
+    def from_cells(cls, cells: DataFrame, grain: str = "month_of_year") -> "ProfileParts":
+        """Parts over cells that were aggregated (and stored) earlier."""
+        parts = cls.__new__(cls)
+        parts.grain = grain
+        parts.enriched = None
+        parts._build(cells)
+        return parts
+
+    def _build(self, cells: DataFrame) -> None:
         self.cells = cells
-        self.month_cells = month_cells(self.cells)
-        self.latest = latest_timestamp(self.cells)
-        self.latest_key = _key_of_timestamp(self.latest, grain)
+        self.month_cells = month_cells(cells)
+        self.latest = latest_timestamp(cells)
+        self.latest_key = _key_of_timestamp(self.latest, self.grain)
         self.numbers = account_numbers(self.month_cells, self.latest_key)
-        self.product_counts = account_product_counts(self.cells)
+        self.product_counts = account_product_counts(cells)
 
     def profile(self, keep_inactive: bool = False) -> DataFrame:
         nums = self.numbers.where(F.col("flow_cells") > 0)
