@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlake.operators import accounts, approx, quality, reports
+from walletlake.operators import accounts, approx, models, quality, reports
 from walletlake.operators import profile as P
 from walletlake.plans.profile_jobs import enriched
 from walletlake.sources.tables import read_category_map, read_transactions
@@ -84,3 +84,20 @@ def approx_profile_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def sample_transactions_by_flow(spark: SparkSession, folder: str, fraction: float = 0.01,
                                 seed: int = 7) -> DataFrame:
     return approx.sample_transactions(enriched(spark, folder), fraction, seed)
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return models.customer_segments(P.customer_profile(enriched(spark, folder)), k)
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    en = enriched(spark, folder)
+    return models.churn_propensity(en, P.customer_profile(en).select("payer_account_id"))
+
+
+def product_recommendations(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    return models.product_recommendations(P.product_frequency(enriched(spark, folder)), top)
+
+
+def next_month_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.next_month_revenue_forecast(enriched(spark, folder))
