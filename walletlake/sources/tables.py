@@ -63,8 +63,20 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return require_columns(spark.read.parquet(table_path(folder, name)), required, name)
 
 
-def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "rw_transaction_data", TRANSACTION_COLUMNS)
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one large row group is read by a single task; spreading it lets
+    parsing, joins and partial aggregation use every core.  Inputs with at least as many
+    splits as cores (any large table) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_transactions(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    df = read_table(spark, folder, "rw_transaction_data", TRANSACTION_COLUMNS)
+    return spread_small_input(df) if spread else df
 
 
 def read_products(spark: SparkSession, folder: str) -> DataFrame:
