@@ -19,6 +19,8 @@ from walletlake.session import materialize
 
 # A document can enter the mix at most this many times.
 MAX_REPEATS = 3
+# Times that smaller documents are looked for to fill what is left below a target.
+FILLING_PASSES = 3
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3),
@@ -88,19 +90,27 @@ def mix_plan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     mixed = materialize(queued.crossJoin(F.broadcast(end))          # ``end`` is one row
                         .withColumn("copies", F.when(F.col("end").isNull(), 0).otherwise(copies))
                         .drop("entries", "end"), "mix-taken")
-    # The document that would have crossed a source's target leaves a gap; later documents that
-    # are small enough fill it.
+    for _ in range(FILLING_PASSES):
+        mixed = materialize(_fill_gaps(mixed, slices, max_repeats), "mix-filled")
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies",
+                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _fill_gaps(mixed: DataFrame, slices: int, max_repeats: int) -> DataFrame:
+    """Add a copy of documents that fit between what was taken of their source and its target.
+
+    The document that would have crossed the target left this gap.  It matters in small sources
+    with long documents.
+    """
     gaps = (mixed.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n"))
             .select(F.col("source").alias("__source"), (F.col("t") - F.col("n")).alias("gap")))
+    fits = (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("copies") < max_repeats)
     mixed = (mixed.join(broadcast_if_small(gaps, ["__source"]), F.col("source").eqNullSafe(F.col("__source")))
-             .withColumn("fits", (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("copies") < max_repeats))
-             .withColumn("filling", F.when(F.col("fits"), F.col("size")).otherwise(0)))
+             .withColumn("filling", F.when(fits, F.col("size")).otherwise(0)))
     filled = running_total(mixed, "filling", F.col("shuffled"), slices, "filled",
                            ["shuffled", "doc_id", "size"], within=["source"])
-    more = F.when(F.col("fits") & (F.col("filled") <= F.col("gap")), 1).otherwise(0)
-    return (filled.withColumn("copies", F.col("copies") + more)
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+    more = F.when((F.col("filling") > 0) & (F.col("filled") <= F.col("gap")), 1).otherwise(0)
+    return filled.withColumn("copies", F.col("copies") + more).drop("__source", "gap", "filling", "filled")
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
