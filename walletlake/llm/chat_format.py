@@ -59,15 +59,15 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     """One row per conversation: conv_id, n_turns, formatted, loss_spans, attachments.
 
     Turns follow their number, null first; equal numbers are ordered by role and content, and
-    repeated rows all stay.  ``loss_spans`` holds (start, length) in characters, from 1, of what
+    repeated rows all stay.  Null parts are no content.  ``loss_spans`` holds (start, length) in characters, from 1, of what
     the trained role says.  A null role is empty.  Parts must be of type ``PARTS``; the kinds
     besides text are the keys of ``rates``.  A conversation ends up in one row, so it must fit
     in memory.
     """
-    content = _flatten(F.col(parts))
+    given = F.coalesce(F.col(parts), F.array().cast(PARTS))
     name = F.replace(escape(F.coalesce(F.col(role), F.lit(""))), F.lit("\n"), F.lit(LINE_BREAK))
     rows = turns.select(F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), name.alias("role"),
-                        content.alias("content"), _attachments(F.col(parts), rates).alias("attachments"))
+                        _flatten(given).alias("content"), _attachments(given, rates).alias("attachments"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     head = F.concat(F.lit(START), F.col("role"), F.lit("\n"))
     rows = (rows.withColumn("head", head).withColumn("whole", F.concat("head", "content", F.lit(END + "\n")))

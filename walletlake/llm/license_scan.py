@@ -36,8 +36,8 @@ LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([^/a-z][^/]*)?$"
 
 # ASCII characters other than letters and digits.
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-# Weight of a word that no notice has, about that of a word found in a third of all files.
-_OTHER_WORD = 1.0
+# Weight of a word that no notice has.  It is low, since names and years often stand beside notices.
+_OTHER_WORD = 0.5
 
 
 class _Words:

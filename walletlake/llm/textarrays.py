@@ -129,9 +129,9 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         rows = np.repeat(np.arange(len(n_words)), n_words)
         left = bounds[1:][rows] - np.arange(len(words))     # words from here to the row's end
         full = np.zeros(len(words), dtype=np.uint64)
+        padded = np.append(words, np.zeros(width, dtype=np.uint64))
         for k in range(width):
-            following = np.zeros(len(words), dtype=np.uint64)
-            following[:len(words) - k] = words[k:] if k else words
+            following = padded[k:k + len(words)]
             full = np.where(left > k, mix64(full + following + np.uint64(k + 1)), full)
         short = n_words < width
         keep = (left >= width) | (short[rows] & (left == n_words[rows]))
