@@ -14,6 +14,8 @@ those.  Two relations between sets save most of the work on the index:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ PART_SHINGLES = 1_500_000
 SAMPLE_DOCS = 4000
 COMMON_SHARE = 0.02
 _SALTS = 64
+# Bits that stand for a set's shingles where two sets are compared at a glance.
+_BITS = 1024
 _COMMON = 2**31 - 1
 
 
@@ -118,6 +122,22 @@ def _count_sets(packed: pa.Table) -> pa.Table:
                      "shingle": pa.array((part if part >= 0 else -1) * 2**32 + marks.astype(np.int64), pa.int64())})
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each set one bit per class of its shared shingles: whether their number is odd.
+
+    Two sets differ in at least as many shingles as in bits.
+    """
+    for batch in batches:
+        shared = batch.column(batch.schema.get_field_index("shared"))
+        rows = np.repeat(np.arange(len(shared)), shared.value_lengths().to_numpy())
+        places, counts = np.unique(rows * _BITS + shared.flatten().to_numpy() % _BITS, return_counts=True)
+        odd = np.zeros(len(shared) * _BITS, dtype=np.uint8)
+        odd[places] = counts & 1
+        longs = pa.array(np.packbits(odd).view(np.int64))
+        bits = pa.ListArray.from_arrays(np.arange(len(shared) + 1, dtype=np.int32) * (_BITS // 64), longs)
+        yield pa.RecordBatch.from_arrays([*batch.columns, bits], [*batch.schema.names, "bits"])
+
+
 def _common_shingles(texts: DataFrame, n_docs: int, words: int) -> np.ndarray:
     """Hashes, ascending, of shingles in many documents: at most 1 / COMMON_SHARE per document's length."""
     sample = texts.sample(min(1.0, SAMPLE_DOCS / max(n_docs, 1)), seed=5)
@@ -146,7 +166,7 @@ def _linked(percent: int) -> Column:
 def _indexed_sets(texts: DataFrame, measured: DataFrame, words: int, percent: int) -> DataFrame:
     """Sets that may have a partner: set_key, n, shared (rare shingles first), own (how many
     shingles no other set has; these come before all others) and n_indexed (how many of shared
-    are in the index)."""
+    are in the index) and bits (see ``_parities``)."""
     totals = measured.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     parts = totals[1] // PART_SHINGLES + 8
     packed = texts.mapInArrow(_pack(words, parts, _common_shingles(texts, totals[0], words)),
@@ -155,22 +175,29 @@ def _indexed_sets(texts: DataFrame, measured: DataFrame, words: int, percent: in
               .groupBy("set_key").agg(F.array_sort(F.collect_set(F.struct("n_sets", "shingle")))["shingle"].alias("shared")))
     sizes = measured.groupBy("set_key").agg(F.max("n_shingles").cast("int").alias("n"))
     first = F.floor(F.col("n") * (100 - percent) / 100.0 + 1e-9).cast("int") + 1
-    return (shared.join(sizes, "set_key").withColumn("own", F.col("n") - F.size("shared"))
+    sets = (shared.join(sizes, "set_key").withColumn("own", F.col("n") - F.size("shared"))
             .withColumn("n_indexed", first - F.col("own")).where("n_indexed > 0"))
+    return sets.mapInArrow(_parities, "set_key long, shared array<long>, n int, own int, n_indexed int, bits array<long>")
 
 
 def _neighbours(index: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set with the one that leads most of its lists: a, b, n_a, n_b, overlap."""
-    leaders = index.groupBy("shingle").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b < last")
+    """Each set with the one that leads most of its lists: a, b, n_a, n_b, overlap.
+
+    A list is led by the set with the smallest share of shingles of its own.  Among edited copies
+    that is the text they were made from, which is more like each of them than they are alike.
+    """
+    leaders = index.groupBy("shingle").agg(F.min(F.struct(F.col("own") / F.col("n"), "set_key"))["set_key"].alias("b"),
+                                           F.count(F.lit(1)).alias("length")).where("length > 1").drop("length")
     best = (index.join(leaders, "shingle").where("set_key != b").groupBy(F.col("set_key").alias("a"), "b").count()
             .groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
     return materialize(_overlaps(best, sets), "neighbours")
 
 
-def _candidates(index: DataFrame, groups: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
+def _candidates(index: DataFrame, sets: DataFrame, groups: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different groups that may be similar enough: a, b."""
     known = neighbours.select(F.col("a").alias("set_key"), F.col("b").alias("near"), F.col("overlap").alias("near_overlap"))
-    entries = (index.join(groups, "set_key", "left").join(known, "set_key", "left")
+    facts = sets.select("set_key", "bits").join(groups, "set_key", "left").join(known, "set_key", "left")
+    entries = (index.join(facts, "set_key")
                .withColumn("group", F.coalesce("component", "set_key")).drop("component")
                .withColumn("stretch", F.floor(F.col("place") * 16 / F.col("n"))))
     lists = entries.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
@@ -189,9 +216,11 @@ def _candidates(index: DataFrame, groups: DataFrame, neighbours: DataFrame, perc
         (c("group_a") < c("group_b")) & (c("high_a") * 100 >= c("low_b") * percent) & (c("high_b") * 100 >= c("low_a") * percent)
         & (c("front_a") + c("front_b") <= (c("high_a") + c("high_b")) * share + 1e-9)).select(
         "shingle", "group_a", "stretch_a", "group_b", "stretch_b")
+    differing = reduce(add, (F.bit_count(c("bits_a")[i].bitwiseXOR(c("bits_b")[i])) for i in range(_BITS // 64)))
     pairs = (met.join(of(entries, "a"), ["shingle", "group_a", "stretch_a"]).join(of(entries, "b"), ["shingle", "group_b", "stretch_b"])
              .where((c("n_a") * 100 >= c("n_b") * percent) & (c("n_b") * 100 >= c("n_a") * percent)
-                    & (c("place_a") + c("place_b") <= (c("n_a") + c("n_b")) * share + 1e-9)))
+                    & (c("place_a") + c("place_b") <= (c("n_a") + c("n_b")) * share + 1e-9)
+                    & (c("own_a") + c("own_b") + differing <= (c("n_a") + c("n_b")) * share + 1e-9)))
     # Of two sets with the same neighbour, one part of the overlap lies inside it and one outside.
     most = (F.least("near_overlap_a", "near_overlap_b")
             + F.least(c("n_a") - c("near_overlap_a"), c("n_b") - c("near_overlap_b")))
@@ -217,12 +246,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         _measure(words), "doc_id long, n_shingles long, set_key long"), "shingle-sets")
     sets = materialize(_indexed_sets(texts, measured, words, percent), "indexed-sets")
     index = materialize(sets.select("set_key", "n", "own", F.posexplode(F.slice("shared", F.lit(1), F.col("n_indexed"))))
-                        .select("set_key", "n", (F.col("pos") + F.col("own")).alias("place"), F.col("col").alias("shingle")),
+                        .select("set_key", "n", "own", (F.col("pos") + F.col("own")).alias("place"), F.col("col").alias("shingle")),
                         "shingle-index")
     neighbours = _neighbours(index, sets)
     links = neighbours.where(_linked(percent)).select("a", "b")
     groups = connected_components(links).withColumnRenamed("node", "set_key")
-    found = _overlaps(_candidates(index, groups, neighbours, percent), sets).where(_linked(percent)).select("a", "b")
+    found = _overlaps(_candidates(index, sets, groups, neighbours, percent), sets).where(_linked(percent)).select("a", "b")
     groups = connected_components(found.unionByName(groups.select("set_key", "component").toDF("a", "b")))
 
     members = measured.where("n_shingles > 0")
