@@ -38,6 +38,8 @@ COMMON_SHARE = 0.02
 _SALTS = 64
 # Bits that stand for a set's shingles where two sets are compared at a glance.
 _BITS = 1024
+# Sets that each list draws by chance to find links between groups early.
+_DRAWS = 8
 _COMMON = 2**31 - 1
 
 
@@ -193,34 +195,54 @@ def _neighbours(index: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(_overlaps(best, sets), "neighbours")
 
 
-def _candidates(index: DataFrame, sets: DataFrame, groups: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different groups that may be similar enough: a, b."""
+def _pair(df: DataFrame, x: str) -> DataFrame:
+    """The columns of ``df`` as those of set ``x``, a or b, of a pair that meets in one list."""
+    return df.withColumnsRenamed({c: f"{c}_{x}" for c in df.columns if c != "shingle"})
+
+
+def _may_link(percent: int) -> Column:
+    """Whether two entries of a list can belong to linked sets, by sizes, places and bits."""
+    c = F.col
+    differing = reduce(add, (F.bit_count(c("bits_a")[i].bitwiseXOR(c("bits_b")[i])) for i in range(_BITS // 64)))
+    unshared = (c("n_a") + c("n_b")) * (100.0 - percent) / (100 + percent) + 1e-9     # at most, in both together
+    return ((c("n_a") * 100 >= c("n_b") * percent) & (c("n_b") * 100 >= c("n_a") * percent)
+            & (c("place_a") + c("place_b") <= unshared) & (c("own_a") + c("own_b") + differing <= unshared))
+
+
+def _open_lists(index: DataFrame, sets: DataFrame, groups: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Entries of the lists in which several groups meet, with what is known about each set."""
     known = neighbours.select(F.col("a").alias("set_key"), F.col("b").alias("near"), F.col("overlap").alias("near_overlap"))
-    facts = sets.select("set_key", "bits").join(groups, "set_key", "left").join(known, "set_key", "left")
-    entries = (index.join(facts, "set_key")
-               .withColumn("group", F.coalesce("component", "set_key")).drop("component")
-               .withColumn("stretch", F.floor(F.col("place") * 16 / F.col("n"))))
+    facts = (sets.select("set_key", "bits").join(groups, "set_key", "left").join(known, "set_key", "left")
+             .withColumn("group", F.coalesce("component", "set_key")).drop("component"))
+    entries = index.join(facts, "set_key").withColumn("stretch", F.floor(F.col("place") * 16 / F.col("n")))
     lists = entries.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
-    entries = materialize(entries.join(lists.select("shingle"), "shingle", "left_semi"), "entries")
-    block = ["shingle", "group", "stretch"]
-    blocks = entries.groupBy(*block).agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("front"))
+    return materialize(entries.join(lists.select("shingle"), "shingle", "left_semi"), "open-lists")
 
-    def of(df: DataFrame, x: str) -> DataFrame:
-        return df.withColumnsRenamed({c: f"{c}_{x}" for c in df.columns if c != "shingle"})
 
-    def c(name: str) -> Column:
-        return F.col(name)
+def _chance_meetings(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set with a few others in its lists, which are the same in many lists: a, b.
 
-    share = (100.0 - percent) / (100 + percent)     # of both sizes together, that may be unshared
-    met = of(blocks, "a").join(of(blocks, "b"), "shingle").where(
+    Where many sets of two groups are linked, this joins the groups before all pairs are looked at.
+    """
+    draws = [F.min(F.struct(F.xxhash64("set_key", F.lit(i)).alias("draw"), "set_key", "n", "own", "place", "bits", "group"))
+             for i in range(_DRAWS)]
+    drawn = entries.groupBy("shingle").agg(F.array_distinct(F.array(*draws)).alias("drawn")).select("shingle", F.inline("drawn"))
+    return (_pair(entries, "a").join(_pair(drawn, "b"), "shingle")
+            .where((F.col("group_a") != F.col("group_b")) & _may_link(percent))
+            .select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct())
+
+
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets from different groups that may be similar enough: a, b."""
+    c = F.col
+    blocks = entries.groupBy("shingle", "group", "stretch").agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("front"))
+    unshared = (c("high_a") + c("high_b")) * (100.0 - percent) / (100 + percent) + 1e-9
+    met = _pair(blocks, "a").join(_pair(blocks, "b"), "shingle").where(
         (c("group_a") < c("group_b")) & (c("high_a") * 100 >= c("low_b") * percent) & (c("high_b") * 100 >= c("low_a") * percent)
-        & (c("front_a") + c("front_b") <= (c("high_a") + c("high_b")) * share + 1e-9)).select(
-        "shingle", "group_a", "stretch_a", "group_b", "stretch_b")
-    differing = reduce(add, (F.bit_count(c("bits_a")[i].bitwiseXOR(c("bits_b")[i])) for i in range(_BITS // 64)))
-    pairs = (met.join(of(entries, "a"), ["shingle", "group_a", "stretch_a"]).join(of(entries, "b"), ["shingle", "group_b", "stretch_b"])
-             .where((c("n_a") * 100 >= c("n_b") * percent) & (c("n_b") * 100 >= c("n_a") * percent)
-                    & (c("place_a") + c("place_b") <= (c("n_a") + c("n_b")) * share + 1e-9)
-                    & (c("own_a") + c("own_b") + differing <= (c("n_a") + c("n_b")) * share + 1e-9)))
+        & (c("front_a") + c("front_b") <= unshared)).select("shingle", "group_a", "stretch_a", "group_b", "stretch_b")
+    pairs = (met.join(_pair(entries, "a"), ["shingle", "group_a", "stretch_a"])
+             .join(_pair(entries, "b"), ["shingle", "group_b", "stretch_b"]).where(_may_link(percent)))
     # Of two sets with the same neighbour, one part of the overlap lies inside it and one outside.
     most = (F.least("near_overlap_a", "near_overlap_b")
             + F.least(c("n_a") - c("near_overlap_a"), c("n_b") - c("near_overlap_b")))
@@ -249,10 +271,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                         .select("set_key", "n", "own", (F.col("pos") + F.col("own")).alias("place"), F.col("col").alias("shingle")),
                         "shingle-index")
     neighbours = _neighbours(index, sets)
-    links = neighbours.where(_linked(percent)).select("a", "b")
-    groups = connected_components(links).withColumnRenamed("node", "set_key")
-    found = _overlaps(_candidates(index, sets, groups, neighbours, percent), sets).where(_linked(percent)).select("a", "b")
-    groups = connected_components(found.unionByName(groups.select("set_key", "component").toDF("a", "b")))
+    groups = connected_components(neighbours.where(_linked(percent)))
+    for meet in (_chance_meetings, _candidates):
+        entries = _open_lists(index, sets, groups.withColumnRenamed("node", "set_key"), neighbours)
+        links = _overlaps(meet(entries, percent), sets).where(_linked(percent)).select("a", "b")
+        groups = connected_components(links.unionByName(groups.toDF("a", "b")))
 
     members = measured.where("n_shingles > 0")
     firsts = (members.groupBy("set_key").agg(F.min("doc_id").alias("first"))
