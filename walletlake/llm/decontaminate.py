@@ -1,8 +1,9 @@
 """Benchmark decontamination: find passages of test items inside training documents.
 
-Every window of 13 consecutive words of a benchmark item is hashed into a lookup table, which
-is broadcast when small.  The same windows of each document are looked up there, and a hit
-counts only when the words themselves match.
+An item's passages are its windows of 13 consecutive words.  Every run of 5 words in them is
+hashed, and the hash marks bits in a map of fixed size that all tasks get.  Wherever 13 words of a
+document equal a window, one of the runs that start at every ninth word lies inside.  So only
+these are looked up in the map, and the few windows around those found are compared in full.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from walletlake.operators.joins import broadcast_if_small
 WINDOW_WORDS = 13
 # A document is contaminated when at least one word in this many lies in a benchmark window.
 WORDS_PER_HIT = 20
+# Words in a run that is looked up, at most.
+RUN_WORDS = 5
+# Bits of the map of benchmark runs.  With more runs than a tenth of this, more windows of the
+# documents are compared word by word for nothing.
+MAP_BITS = 1 << 20
 
 # Words are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -25,41 +31,69 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: str) -> Column:
-    """The words of a text in their own case; none for null."""
-    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), _BETWEEN), "")
-
-
-def _window_text(words: Column, start: Column, length: Column | int) -> Column:
-    return F.translate(F.array_join(F.slice(words, start + 1, length), " "), _UPPER, _LOWER)
-
-
-def _window_hashes(hashes: str, length: int) -> Column:
-    """Hash of each window of ``length`` words, by its start; empty if there are too few words."""
-    starts = F.sequence(F.lit(1), F.size(hashes) - (length - 1))
-    return F.when(F.size(hashes) >= length,
-                  F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, length)))).otherwise(
-        F.array().cast("array<bigint>"))
-
-
-def _word_hashes(words: str) -> Column:
-    # Full lower-casing is quick and only ever makes more windows look alike; the words
-    # themselves are compared with just A-Z lower-cased.
-    return F.transform(words, lambda w: F.xxhash64(F.lower(w)))
+    """The words of a text, with A-Z in lower case; none for null."""
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER)
+    return F.array_remove(F.split(lower, _BETWEEN), "")
+
+
+def _run_and_step(length: int) -> tuple[int, int]:
+    """Words in a run, and from one run to the next, so that each window holds just one of them."""
+    run = min(RUN_WORDS, (length + 1) // 2)
+    return run, length - run + 1
+
+
+def _bit(hash: Column, probe: int) -> Column:
+    """The place in the map that a hash marks for the first or second time."""
+    return F.shiftrightunsigned(hash, 20 * probe).bitwiseAND(MAP_BITS - 1)
+
+
+def _run_map(table: DataFrame, lengths: Sequence[int]) -> Column:
+    """The marked bits as a constant array of 64-bit values; its size doesn't depend on the benchmark."""
+    words = F.split("window_text", " ")
+    runs = F.lit(None).cast("array<bigint>")
+    for n in lengths:
+        run, step = _run_and_step(n)
+        runs = F.when(F.col("length") == n, F.transform(
+            F.sequence(F.lit(1), F.lit(step)), lambda i: F.xxhash64(F.slice(words, i, run)))).otherwise(runs)
+    bits = (table.select(F.explode(runs).alias("hash")).distinct()
+            .select(F.explode(F.array(*(_bit(F.col("hash"), probe) for probe in (0, 1)))).alias("bit")))
+    marked = bits.groupBy(F.shiftright("bit", 6).cast("int").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).collect()
+    values = {r["at"]: r["bits"] for r in marked}
+    # Written as text, which the planner turns into one constant.
+    return F.split(F.lit(",".join(str(values.get(i, 0)) for i in range(MAP_BITS // 64))), ",").cast("array<bigint>")
+
+
+def _likely_windows(words: str, length: int, run_map: Column) -> Column:
+    """Length and start, from 0, of all windows of ``length`` words around a run that the map knows."""
+    run, step = _run_and_step(length)
+
+    def marked(hash: Column, probe: int) -> Column:
+        bit = _bit(hash, probe)
+        return F.get(run_map, F.shiftright(bit, 6).cast("int")).bitwiseAND(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63).cast("int"))) != 0
+
+    places = F.sequence(F.lit(0), F.size(words) - run, F.lit(step))
+    hashes = F.transform(places, lambda at: F.xxhash64(F.slice(words, at + 1, run)))
+    found = F.array_compact(F.transform(hashes, lambda hash, i: F.when(marked(hash, 0) & marked(hash, 1), i * step)))
+    starts = F.flatten(F.transform(found, lambda at: F.filter(
+        F.sequence(at - (step - 1), at), lambda start: (start >= 0) & (start <= F.size(words) - length))))
+    return F.when(F.size(words) >= length, F.transform(
+        starts, lambda start: F.struct(F.lit(length).alias("length"), start.alias("start")))).otherwise(
+        F.array().cast("array<struct<length: int, start: int>>"))
 
 
 def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
                       window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per distinct window: length, hash, window_text, items (ids as text).
+    """One row per distinct window: length, window_text, items (ids as text).
 
     An item with fewer than ``window`` words, but not none, is one window.
     """
     items = (benchmark.select(F.col(item_id).cast("string").alias("item"), words(text).alias("w"))
              .where(F.size("w") > 0).withColumn("length", F.least(F.size("w"), F.lit(window)))
-             .withColumn("h", _word_hashes("w"))
-             .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("w") - F.col("length")))))
-    return (items.select("item", "length", F.xxhash64(F.slice("h", F.col("start") + 1, F.col("length"))).alias("hash"),
-                         _window_text(F.col("w"), F.col("start"), F.col("length")).alias("window_text"))
-            .groupBy("length", "hash", "window_text").agg(F.collect_set("item").alias("items")))
+             .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("w") - F.col("length") + 1))))
+    return (items.select("item", "length", F.array_join(F.slice("w", F.col("start"), F.col("length")), " ").alias("window_text"))
+            .groupBy("length", "window_text").agg(F.collect_set("item").alias("items")))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -74,19 +108,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """
     table = benchmark_windows(benchmark, item_id, item_text, window)
     lengths = sorted(r["length"] for r in table.select("length").distinct().collect())  # at most ``window`` values
-    read = (docs.select(F.col(doc_id).alias("doc_id"), words(text).alias("w"))
-            .withColumn("h", _word_hashes("w")))
+    read = docs.select(F.col(doc_id).alias("doc_id"), words(text).alias("w"))
+    run_map = _run_map(table, lengths)
     # The first entry stands for the document itself and keeps it when nothing is found.
-    itself = F.struct(F.lit(0).alias("length"), F.array(F.lit(None).cast("bigint")).alias("hashes"))
-    windows = [F.struct(F.lit(n).alias("length"), _window_hashes("h", n).alias("hashes")) for n in lengths]
-    looked_up = (read.select("doc_id", "w", F.explode(F.array(itself, *windows)).alias("of"))
-                 .select("doc_id", "w", "of.length", F.posexplode("of.hashes").alias("start", "hash")))
-    t = broadcast_if_small(table, ["window_text"]).withColumnsRenamed({"length": "t_length", "hash": "t_hash"})
-    found = looked_up.join(t, (F.col("hash") == F.col("t_hash")) & (F.col("length") == F.col("t_length"))
-                           & (_window_text(F.col("w"), F.col("start"), F.col("length")) == F.col("window_text")), "left")
-    found = (found.where((F.col("length") == 0) | F.col("items").isNotNull())
-             .select("doc_id", "items", F.when(F.col("length") == 0, F.size("w")).alias("n_words"),
-                     F.when(F.col("length") > 0, F.struct("start", "length")).alias("hit")))
+    itself = F.array(F.struct(F.lit(0).alias("length"), F.lit(0).alias("start")))
+    marked = [_likely_windows("w", n, run_map) for n in lengths]
+    looked_up = (read.select("doc_id", "w", F.inline(F.concat(itself, *marked)))
+                 .withColumn("text", F.when(F.col("length") > 0, F.array_join(F.slice("w", F.col("start") + 1, F.col("length")), " ")))
+                 .select("doc_id", "length", "start", "text", F.when(F.col("length") == 0, F.size("w")).alias("n_words")))
+    table = broadcast_if_small(table.drop("length"), ["window_text"])
+    found = (looked_up.join(table, F.col("text") == F.col("window_text"), "left")
+             .where((F.col("length") == 0) | F.col("items").isNotNull())
+             .select("doc_id", "items", "n_words", F.when(F.col("length") > 0, F.struct("start", "length")).alias("hit")))
     covered = F.aggregate(
         "hits", F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
         lambda a, h: F.struct(F.greatest(a["end"], h["start"] + h["length"]).alias("end"),
