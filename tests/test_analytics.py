@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_connect
 from walletlake.operators import accounts, approx, quality, reports
@@ -74,9 +75,11 @@ def test_approx_bounds(spark, sf_small):
 
 def test_sample_is_reproducible_and_within_bounds(spark, data_root):
     t, p, m = read_profile_inputs(spark, f"{data_root}/sf0.01")
-    en = E.enrich_transactions(t, p, m)
-    a = approx.sample_transactions(en, 0.05, seed=3)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, approx.sample_transactions(en, 0.05, 3).collect()))
+    t = t.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    en = E.enrich_transactions(t, p, m, keep=["place"])
+    a = approx.sample_transactions(en, "place", 0.05, seed=3)
+    again = approx.sample_transactions(E.enrich_transactions(t.repartition(7), p, m, keep=["place"]), "place", 0.05, 3)
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, again.collect()))
     n = {r[0]: r[1] for r in en.groupBy("txn_flow").count().collect()}
     k = {r[0]: r[1] for r in a.groupBy("txn_flow").count().collect()}
     for flow, total in n.items():

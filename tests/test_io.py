@@ -24,8 +24,7 @@ def test_csv_report_round_trip_with_awkward_text(spark):
     write_csv_report(df, path)
     back = read_csv_report(spark, path, df.schema)
     got = sorted(map(tuple, back.collect()), key=lambda r: r[0])
-    # An empty string is written quoted but, as in Spark's CSV reader, reads back as NULL.
-    assert got == [r if r[1] != "" else (r[0], None, r[2], r[3]) for r in rows]
+    assert got == rows
     text = "".join(r[0] + "\n" for r in spark.read.text(path).collect())
     assert text.count("id,name,ts,amt") == 1
 

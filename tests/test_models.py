@@ -31,8 +31,7 @@ def test_forecast_matches_brute_force(spark, sf_small):
     pdf["rev"] = pdf["revenue_amount"].fillna(0).astype(float)
     latest = pdf["m"].max()
     for acct, g in list(pdf.groupby("payer_account_id"))[:50]:
-        start = max(g["m"].min(), latest - 11)
-        months = np.arange(start, latest + 1)
+        months = np.arange(g["m"].min(), latest + 1)
         y = np.array([g.loc[g["m"] == m, "rev"].sum() for m in months])
         t = (months - latest).astype(float)
         slope = np.polyfit(t, y, 1)[0] if len(t) > 1 else 0.0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletlake.functions.timeparts import year_month_text
 from walletlake.operators.enrich import ENRICHED_CTE
 from walletlake.operators.ranking import count_smaller, quantile_score
+from walletlake.session import materialize
 
 ACCT = "payer_account_id"
 # Recency sort key for accounts with no date: later than any real number of days.
@@ -32,6 +33,7 @@ def account_rfm_scores(enriched: DataFrame) -> DataFrame:
     # Larger recency first: rank on the negated key, NULL counting as the largest value.
     base = base.withColumn("_r_key", -F.coalesce(F.col("recency_days").cast("bigint"),
                                                  F.lit(_NO_RECENCY)))
+    base = materialize(base, "account-activity")
     ranked = count_smaller(count_smaller(count_smaller(
         base, "_r_key", "_r_smaller"), "frequency", "_f_smaller"), "monetary", "_m_smaller")
     n = base.agg(F.count(F.lit(1))).scalar()

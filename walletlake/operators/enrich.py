@@ -12,6 +12,8 @@ otherwise the join shuffles on the product keys and adaptive execution splits sk
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +54,12 @@ def join_products(transactions: DataFrame, products: DataFrame, category_map: Da
 
 
 def enrich_transactions(transactions: DataFrame, products: DataFrame,
-                        category_map: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
+                        category_map: DataFrame, broadcast_bytes: int | None = None,
+                        keep: Sequence[str] = ()) -> DataFrame:
     """Enriched transactions: product_name, txn_flow, parsed timestamps and month of year.
 
     ``dates`` is last_modified_date at the time of day in ``time`` (NULL if either is NULL;
-    invalid time text fails the job).  last_modified_date and created_date become
+    invalid time text fails the job).  Columns named in ``keep`` pass unchanged.  last_modified_date and created_date become
     timestamps at midnight; last_modified_date_bs is read leniently as a Gregorian date.
     """
     joined = join_products(transactions.drop("remarks"), products, category_map, broadcast_bytes)
@@ -69,7 +72,7 @@ def enrich_transactions(transactions: DataFrame, products: DataFrame,
         midnight("created_date").alias("created_date"),
         "product_name", "txn_flow",
         combine_date_time("last_modified_date", "time").alias("dates"),
-        month_of_year("last_modified_date").alias("monthly"),
+        month_of_year("last_modified_date").alias("monthly"), *keep,
     )
 
 

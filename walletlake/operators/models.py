@@ -57,7 +57,8 @@ def _assign(features: DataFrame, centers: list[list[float]]) -> DataFrame:
 def customer_segments(profile: DataFrame, k: int = 5, seed: int = 17,
                       max_iter: int = 200) -> DataFrame:
     """k behaviour segments by k-means, iterated until the assignment is a fixed point:
-    every account is at least as close to its own segment's mean as to any other mean."""
+    every account is at least as close to its own segment's mean as to any other mean.  If that
+    takes more than ``max_iter`` turns, the job fails rather than return unsettled segments."""
     features = materialize(segment_features(profile), "segment-features")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="v").transform(features)
     n_distinct = features.select(*FEATURES).distinct().limit(k).count()
@@ -80,6 +81,8 @@ def customer_segments(profile: DataFrame, k: int = 5, seed: int = 17,
         centers = new
         if shift <= 1e-12:
             break
+    else:
+        raise RuntimeError(f"segments did not settle within {max_iter} turns")
     return _assign(features, centers).select(ACCT, "segment", *FEATURES)
 
 
@@ -175,23 +178,23 @@ def product_recommendations(product_frequency: DataFrame, top: int = 5, rank: in
 # ---------------------------------------------------------------------------------------
 # Forecast
 
-def next_month_revenue_forecast(enriched: DataFrame, window_months: int = 12,
-                                shrink: float = 0.5) -> DataFrame:
+def next_month_revenue_forecast(enriched: DataFrame, shrink: float = 0.5) -> DataFrame:
     """Next calendar month's revenue per account from its monthly revenue history.
 
     Months run from the account's first active month to the latest month in the data,
-    with missing months as zero.  A least-squares trend over the last ``window_months``
+    with missing months as zero.  A least-squares trend over this whole history
     is computed from five running sums per account; the forecast blends that trend with
-    the recent mean (``shrink`` weights the trend) and is never negative.
+    the mean (``shrink`` weights the trend) and is never negative.
     """
     monthly = (enriched.where(F.col(ACCT).isNotNull() & F.col("last_modified_date").isNotNull())
                .groupBy(ACCT, (F.year("last_modified_date") * 12 + F.month("last_modified_date") - 1)
                         .alias("m"))
                .agg(F.coalesce(F.sum("revenue_amount"), F.lit(0)).cast("double").alias("rev")))
+    monthly = materialize(monthly, "monthly-revenue")
     latest = monthly.agg(F.max("m")).scalar()
     first = monthly.groupBy(ACCT).agg(F.min("m").alias("m0"))
     grid = first.select(ACCT, F.explode(F.sequence(
-        F.greatest("m0", latest - window_months + 1), latest)).alias("m"))
+        F.col("m0"), latest)).alias("m"))
     series = grid.join(monthly, [ACCT, "m"], "left").fillna(0.0, ["rev"])
     t = (F.col("m") - latest).cast("double")
     fit = series.groupBy(ACCT).agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.operators.joins import broadcast_if_small
+from walletlake.session import materialize
 
 
 def count_smaller(df: DataFrame, key: str, out: str) -> DataFrame:
@@ -24,7 +24,8 @@ def count_smaller(df: DataFrame, key: str, out: str) -> DataFrame:
     parts = max(1, spark.sparkContext.defaultParallelism)
     values = (df.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("__cnt")))
-    ranged = values.repartitionByRange(parts, key).withColumn("__pid", F.spark_partition_id())
+    # Written once, so that both uses below see the same partition numbers.
+    ranged = materialize(values.repartitionByRange(parts, key).withColumn("__pid", F.spark_partition_id()), "ranges")
     before_in_part = Window.partitionBy("__pid").orderBy(key).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("__before", F.coalesce(F.sum("__cnt").over(before_in_part),
@@ -36,7 +37,7 @@ def count_smaller(df: DataFrame, key: str, out: str) -> DataFrame:
         F.lit(0))).select("__pid", "__offset")
     smaller = (local.join(F.broadcast(offsets), "__pid")
                .select(key, (F.col("__offset") + F.col("__before")).cast("bigint").alias(out)))
-    return df.join(broadcast_if_small(smaller), key, "left")
+    return df.join(smaller, key, "left")
 
 
 def quantile_score(smaller: str, total, buckets: int = 5):

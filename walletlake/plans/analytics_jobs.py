@@ -6,11 +6,13 @@ Each job takes (session, folder of the operator's tables) and returns a frame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.operators import accounts, approx, models, quality, reports
+from walletlake.operators import enrich as E
 from walletlake.operators import profile as P
 from walletlake.plans.profile_jobs import enriched
-from walletlake.sources.tables import read_category_map, read_transactions
+from walletlake.sources.tables import read_category_map, read_products, read_transactions
 
 
 def account_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +85,10 @@ def approx_profile_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_transactions_by_flow(spark: SparkSession, folder: str, fraction: float = 0.01,
                                 seed: int = 7) -> DataFrame:
-    return approx.sample_transactions(enriched(spark, folder), fraction, seed)
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    transactions = read_transactions(spark, folder).withColumn("place", place)
+    rows = E.enrich_transactions(transactions, read_products(spark, folder), read_category_map(spark, folder), keep=["place"])
+    return approx.sample_transactions(rows, "place", fraction, seed)
 
 
 def customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -52,12 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the SparkContext use the configured shared checkpoint directory."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def finished_parts(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers n of the folders ``<root>/<name>=<n>`` whose write came to its end, ascending."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

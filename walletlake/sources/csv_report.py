@@ -27,6 +27,10 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for a quoted empty field while a report is read, which tells it from NULL.
+_EMPTY = "\x00empty\x00"
+
+
 def _header_line(columns) -> str:
     def quote(name: str) -> str:
         if any(ch in name for ch in ',"\n\r'):
@@ -52,10 +56,11 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """
     names = schema.fieldNames()
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    opts = dict(CSV_OPTIONS, header="false", multiLine="true", mode="FAILFAST")
+    opts = dict(CSV_OPTIONS, emptyValue=_EMPTY, header="false", multiLine="true", mode="FAILFAST")
     raw = spark.read.options(**opts).schema(text_schema).csv(path)
     is_header = F.lit(True)
     for n in names:
         is_header = is_header & F.col(n).eqNullSafe(F.lit(n))
     return raw.where(~is_header).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        *[F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
+          for f in schema.fields])
