@@ -236,10 +236,12 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets from different groups that may be similar enough: a, b."""
     c = F.col
     blocks = entries.groupBy("shingle", "group", "stretch").agg(
-        F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("front"))
+        F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("front"), F.count(F.lit(1)).alias("members"))
     unshared = (c("high_a") + c("high_b")) * (100.0 - percent) / (100 + percent) + 1e-9
+    # Of two blocks, a is the one with fewer members, so that opening it first makes few rows.
     met = _pair(blocks, "a").join(_pair(blocks, "b"), "shingle").where(
-        (c("group_a") < c("group_b")) & (c("high_a") * 100 >= c("low_b") * percent) & (c("high_b") * 100 >= c("low_a") * percent)
+        (c("group_a") != c("group_b")) & (F.struct("members_a", "group_a") < F.struct("members_b", "group_b"))
+        & (c("high_a") * 100 >= c("low_b") * percent) & (c("high_b") * 100 >= c("low_a") * percent)
         & (c("front_a") + c("front_b") <= unshared)).select("shingle", "group_a", "stretch_a", "group_b", "stretch_b")
     pairs = (met.join(_pair(entries, "a"), ["shingle", "group_a", "stretch_a"])
              .join(_pair(entries, "b"), ["shingle", "group_b", "stretch_b"]).where(_may_link(percent)))
