@@ -8,6 +8,7 @@ folder under the shared checkpoint directory that the cluster names in
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory of the cluster.
 
     Read from ``spark.checkpoint.dir`` or the directory set on the SparkContext.  When
-    neither is set, a folder under the session's warehouse directory (the shared location
-    managed tables live in) is used instead.
+    neither is set, a local session uses a folder under its warehouse directory.  On a cluster
+    that folder may lie on each machine's own disk, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*)?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_walletlake_checkpoints"
     return root.rstrip("/")
