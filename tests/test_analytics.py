@@ -41,10 +41,10 @@ def test_matches_reference_sql(spark, data_root, where, name, build, sql):
 def test_count_smaller_matches_brute_force(spark):
     values = [5, 1, 1, None, 3, 5, 5, 2, 0, -4] * 3
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    got = {r["id"]: r["n"] for r in count_smaller(df, "v", "n").collect()}
+    got = {r["id"]: (r["n"], r["m"]) for r in count_smaller(df.withColumn("w", -F.col("v").cast("decimal(20,2)")), {"v": "n", "w": "m"}).collect()}
     for i, v in enumerate(values):
-        want = None if v is None else sum(1 for w in values if w is not None and w < v)
-        assert got[i] == want
+        others = [w for w in values if w is not None]
+        assert got[i] == ((None, None) if v is None else (sum(w < v for w in others), sum(w > v for w in others)))
 
 
 def test_approx_bounds(spark, sf_small):

@@ -39,3 +39,38 @@ def test_forecast_matches_brute_force(spark, sf_small):
         intercept = mean - slope * t.mean()
         want = max(0.0, 0.5 * (intercept + slope) + 0.5 * mean)
         assert abs(got[acct]["forecast_revenue"] - round(want, 2)) <= 0.011
+
+
+def test_recommended_products_are_unused_and_complete(spark, sf_small):
+    used = P.product_frequency(E.enrich_transactions(*read_profile_inputs(spark, sf_small)))
+    owned, names = {}, set()
+    for r in used.collect():
+        owned.setdefault(r["payer_account_id"], set()).add(r["product_name"])
+        names.add(r["product_name"])
+    got = {}
+    for r in models.product_recommendations(used, top=5).collect():
+        got.setdefault(r["payer_account_id"], {})[r["position"]] = (r["score"], r["product_name"])
+    for account, mine in owned.items():
+        best = got.get(account, {})
+        assert sorted(best) == list(range(1, min(5, len(names - mine)) + 1))
+        assert {name for _, name in best.values()} <= names - mine
+        scores = [best[i][0] for i in sorted(best)]
+        assert scores == sorted(scores, reverse=True)
+
+
+def test_churn_features_and_scores(spark, sf_small):
+    en = E.enrich_transactions(*read_profile_inputs(spark, sf_small))
+    accounts = en.where("payer_account_id IS NOT NULL").select("payer_account_id").distinct()
+    got = {r["payer_account_id"]: r for r in models.churn_propensity(en, accounts).collect()}
+    pdf = en.select("payer_account_id", "last_modified_date").toPandas().dropna(subset=["payer_account_id"])
+    latest, groups = pdf["last_modified_date"].max(), pdf.groupby("payer_account_id")["last_modified_date"]
+    assert set(got) == set(groups.groups)
+    for account, days in groups:
+        assert 0 <= got[account]["churn_probability"] <= 1
+        assert abs(got[account]["frequency"] - len(days)) <= 1          # it went through a logarithm
+        if days.notna().any():
+            assert got[account]["recency_days"] == (latest - days.max()).days
+    # Who has been away for long is likelier to stay away.
+    ranked = sorted(got.values(), key=lambda r: r["recency_days"])
+    half = len(ranked) // 2
+    assert sum(r["churn_probability"] for r in ranked[:half]) / half < sum(r["churn_probability"] for r in ranked[-half:]) / half

@@ -95,6 +95,9 @@ CASES = [
     ("pivot_amount", lambda en, t: P.monthly_flow_amount_pivot(en), P.MONTHLY_FLOW_AMOUNT_PIVOT_SQL),
     ("pivot_count", lambda en, t: P.monthly_flow_count_pivot(en), P.MONTHLY_FLOW_COUNT_PIVOT_SQL),
     ("this_month", lambda en, t: P.this_month_revenue(en), P.THIS_MONTH_REVENUE_SQL),
+    ("monthly_revenue", lambda en, t: P.monthly_revenue(en), P.MONTHLY_REVENUE_SQL),
+    ("latest_timestamp", lambda en, t: P.global_latest_timestamp(en), P.GLOBAL_LATEST_TIMESTAMP_SQL),
+    ("category_map", lambda en, t: E.category_map_distinct(t[2]), E.CATEGORY_MAP_DISTINCT_SQL),
     ("lifetime", lambda en, t: P.lifetime_revenue(en), P.LIFETIME_REVENUE_SQL),
     ("ranked", lambda en, t: P.product_frequency_ranked(P.product_counts(en)), P.PRODUCT_FREQUENCY_RANKED_SQL),
     ("latest", lambda en, t: P.latest_used_product(P.product_counts(en)), P.LATEST_USED_PRODUCT_SQL),

@@ -12,7 +12,7 @@ from walletlake.sources.jdbc import JdbcConnection, SameTableError, jdbc_table_c
 def test_ranks_do_not_depend_on_reused_shuffles(spark, reuse):
     spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        ranked = count_smaller(spark.range(0, 200_000).selectExpr("id * 7919 % 200000 AS v"), "v", "rank")
+        ranked = count_smaller(spark.range(0, 200_000).selectExpr("id * 7919 % 200000 AS v"), {"v": "rank"})
         assert ranked.where("rank != v").count() == 0
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")

@@ -34,8 +34,7 @@ def account_rfm_scores(enriched: DataFrame) -> DataFrame:
     base = base.withColumn("_r_key", -F.coalesce(F.col("recency_days").cast("bigint"),
                                                  F.lit(_NO_RECENCY)))
     base = materialize(base, "account-activity")
-    ranked = count_smaller(count_smaller(count_smaller(
-        base, "_r_key", "_r_smaller"), "frequency", "_f_smaller"), "monetary", "_m_smaller")
+    ranked = count_smaller(base, {"_r_key": "_r_smaller", "frequency": "_f_smaller", "monetary": "_m_smaller"})
     n = base.agg(F.count(F.lit(1))).scalar()
     return ranked.select(
         ACCT, "recency_days", "frequency", "monetary",

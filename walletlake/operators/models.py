@@ -7,6 +7,8 @@ the driver.  No step collects accounts or pairs them with each other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -89,13 +91,20 @@ def customer_segments(profile: DataFrame, k: int = 5, seed: int = 17,
 # ---------------------------------------------------------------------------------------
 # Churn propensity
 
-def _behaviour(enriched: DataFrame) -> DataFrame:
-    return (enriched.where(F.col(ACCT).isNotNull()).groupBy(ACCT).agg(
-        F.count(F.lit(1)).alias("frequency"),
+def _daily_use(enriched: DataFrame) -> DataFrame:
+    """Rows, amount and revenue per account, day and product."""
+    return enriched.groupBy(ACCT, "last_modified_date", "product_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"), F.sum("revenue_amount").alias("revenue_amount"))
+
+
+def _behaviour(daily: DataFrame) -> DataFrame:
+    return (daily.where(F.col(ACCT).isNotNull()).groupBy(ACCT).agg(
+        F.sum("rows").alias("frequency"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("monetary"),
         F.coalesce(F.sum("revenue_amount"), F.lit(0)).cast("double").alias("revenue"),
-        F.count_distinct(year_month_key("last_modified_date")).alias("active_months"),
-        F.count_distinct("product_name").alias("products"),
+        # Sets of months and of names are small, and unlike distinct counts they don't multiply rows.
+        F.size(F.collect_set(year_month_key("last_modified_date"))).alias("active_months"),
+        F.size(F.collect_set("product_name")).alias("products"),
         F.max("last_modified_date").alias("last_seen")))
 
 
@@ -122,17 +131,18 @@ def churn_propensity(enriched: DataFrame, profile_accounts: DataFrame,
     by whether the account was inactive after the cutoff.  Scoring: the same features
     over the whole history, for every profiled account.
     """
-    latest = enriched.agg(F.max("last_modified_date")).first()[0]
+    daily = materialize(_daily_use(enriched), "daily-use")
+    latest = daily.agg(F.max("last_modified_date")).first()[0]
     cutoff = F.add_months(F.lit(latest).cast("date"), -horizon_months)
-    before = enriched.where(F.to_date("last_modified_date") <= cutoff)
-    after = (enriched.where(F.to_date("last_modified_date") > cutoff)
+    before = daily.where(F.to_date("last_modified_date") <= cutoff)
+    after = (daily.where(F.to_date("last_modified_date") > cutoff)
              .where(F.col(ACCT).isNotNull()).select(ACCT).distinct()
              .withColumn("_active_after", F.lit(1)))
     train = (_churn_features(_behaviour(before), cutoff).join(after, ACCT, "left")
              .withColumn("label", F.when(F.col("_active_after").isNull(), 1.0).otherwise(0.0)))
     assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(train))
-    current = _churn_features(_behaviour(enriched), F.lit(latest).cast("date"))
+    current = _churn_features(_behaviour(daily), F.lit(latest).cast("date"))
     scored = model.transform(assembler.transform(current.join(profile_accounts, ACCT, "left_semi")))
     return scored.select(ACCT, vector_to_array("probability")[1].alias("churn_probability"),
                          F.col("f_recency_days").cast("int").alias("recency_days"),
@@ -147,13 +157,13 @@ def product_recommendations(product_frequency: DataFrame, top: int = 5, rank: in
     """Top ``top`` unused product names per account from implicit-feedback ALS.
 
     Accounts and names get dense integer ids from a distributed rank (no collect of the
-    id lists).  Enough candidates are scored per account to cover every product it
-    already used, so the ``top`` unused ones are exact for the model.
+    id lists).  An account gets at least ``top`` candidates more than it has used products, so
+    its ``top`` unused ones are exact for the model, and at most twice as many as that.
     """
     accounts = product_frequency.select(ACCT).distinct()
     names = product_frequency.select("product_name").distinct()
-    account_ids = count_smaller(accounts, ACCT, "user")
-    name_ids = count_smaller(names, "product_name", "item")
+    account_ids = count_smaller(accounts, {ACCT: "user"})
+    name_ids = count_smaller(names, {"product_name": "item"})
     ratings = (product_frequency.join(account_ids, ACCT).join(name_ids, "product_name")
                .select(F.col("user").cast("int"), F.col("item").cast("int"),
                        F.col("count").cast("float").alias("rating")))
@@ -161,9 +171,13 @@ def product_recommendations(product_frequency: DataFrame, top: int = 5, rank: in
     model = ALS(rank=rank, maxIter=10, regParam=0.05, implicitPrefs=True, seed=seed,
                 userCol="user", itemCol="item", ratingCol="rating",
                 coldStartStrategy="drop").fit(ratings)
-    most_used = ratings.groupBy("user").count().agg(F.max("count")).first()[0] or 0
+    # Accounts with a similar number of used products are served together.
+    used = materialize(ratings.groupBy("user").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("doublings")),
+                       "used-products")
+    widths = sorted(r["doublings"] for r in used.select("doublings").distinct().collect())
     n_items = names.count()
-    recs = model.recommendForAllUsers(min(n_items, top + most_used))
+    recs = reduce(DataFrame.unionByName, (model.recommendForUserSubset(
+        used.where(F.col("doublings") == d), min(n_items, top + 2 ** d)) for d in widths or [0]))
     flat = recs.select("user", F.posexplode("recommendations").alias("_pos", "r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     unused = flat.join(ratings.select("user", "item"), ["user", "item"], "left_anti")

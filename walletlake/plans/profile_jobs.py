@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.operators import enrich as E
 from walletlake.operators import profile as P
-from walletlake.session import work_folder
+from walletlake.session import materialize, work_folder
 from walletlake.sources.csv_report import read_csv_report, write_csv_report
 from walletlake.sources.tables import read_category_map, read_profile_inputs, read_transactions
 
@@ -24,9 +24,9 @@ def run_customer_profile(spark: SparkSession, input_folder: str, report_path: st
                          grain: str = "month_of_year", keep_inactive: bool = False) -> DataFrame:
     """Build the profile from the three input tables and replace the CSV report.
 
-    Returns the profile frame (already materialised up to the per-account cells).
+    The profile is computed once; both the report and the returned frame are read from that copy.
     """
-    profile = P.customer_profile(enriched(spark, input_folder), grain, keep_inactive)
+    profile = materialize(P.customer_profile(enriched(spark, input_folder), grain, keep_inactive), "profile")
     write_csv_report(profile, report_path)
     return profile
 
