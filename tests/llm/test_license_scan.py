@@ -44,3 +44,15 @@ def test_odd_files(spark, odd_texts):
     files = spark.createDataFrame(rows, SCHEMA)
     assert scan_licenses(files).count() == len(odd_texts)
     assert scan_licenses(files.where("false")).count() == 0
+
+
+def test_similar_and_unknown_licences_are_told_apart(spark):
+    stated = {
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Released under the ISC License.": "ISC", "Released under the Proprietary License.": None,
+        "All documents released under this License stay free.": None, "She studied at MIT, cc her.": None}
+    found = scan(spark, [(f"{i}/x", f"{PROSE}{text}\n{PROSE}") for i, text in enumerate(stated)]
+                 + [(f"prose/{i}", PROSE) for i in range(40)])
+    assert [found[f"{i}/x"][1] for i in range(len(stated))] == list(stated.values())
