@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from walletlake.llm.license_notices import license_texts
 from walletlake.llm.license_scan import scan_licenses
 
 SCHEMA = "file_id long, path string, text string, license string, directory int"
@@ -56,3 +57,23 @@ def test_similar_and_unknown_licences_are_told_apart(spark):
     found = scan(spark, [(f"{i}/x", f"{PROSE}{text}\n{PROSE}") for i, text in enumerate(stated)]
                  + [(f"prose/{i}", PROSE) for i in range(40)])
     assert [found[f"{i}/x"][1] for i in range(len(stated))] == list(stated.values())
+
+
+def test_wrapped_headers_and_notices_in_long_lines_are_found(spark):
+    header = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+    line = " ".join(f"word{i * i % 797}" for i in range(800))
+    found = scan(spark, [("a", PROSE + header + PROSE), ("b", f"{line} Licensed under the Apache License, Version 2.0."),
+                         ("c", f"{line} Licensed under the Apache\nLicense, Version 2.0. {line}")] + [(f"prose/{i}", PROSE) for i in range(40)])
+    assert [found[x][1] for x in "abc"] == ["GPL-3.0", "Apache-2.0", "Apache-2.0"]
+
+
+def test_full_texts_are_told_apart(spark):
+    texts = license_texts()
+    found = scan(spark, [(f"{name}/LICENSE", f"Copyright 2020 Some Body\n\n{text}") for name, text in texts.items()]
+                 + [(f"{name}/file", PROSE) for name in texts] + [(f"prose/{i}", PROSE) for i in range(200)])
+    assert {name: found[f"{name}/file"][0] for name in texts} == {name: name for name in texts}
