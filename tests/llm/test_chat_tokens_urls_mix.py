@@ -124,3 +124,13 @@ def test_mix_meets_its_targets(make_docs, odd_texts):
     mixed = mix_sources(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
     assert mix_plan(make_docs([])).count() == 0
+
+
+def test_no_document_is_repeated_while_others_that_fit_are_missing(spark, make_docs):
+    rows = [(i, "w " * 100, "a") for i in range(100)] + [(1000 + i, "w " * 100, "b") for i in range(40)]
+    # A long document whose turn comes when a third of the others have been taken.
+    place = F.xxhash64(F.lit(17), "id")
+    long_one = spark.range(2000, 4000).where(place / 2.0**64 + 0.5 > 0.33).orderBy(place).first()[0]
+    plan = mix_plan(make_docs([*rows, (long_one, "w " * 3000, "a")]), weights=(5, 12)).where("source = 'a'").collect()
+    assert {r["target"] for r in plan} == {5000}
+    assert max(r["copies"] for r in plan) == 1 and sum(r["taken"] for r in plan) == 5000

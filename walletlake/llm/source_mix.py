@@ -100,17 +100,19 @@ def _fill_gaps(mixed: DataFrame, slices: int, max_repeats: int) -> DataFrame:
     """Add a copy of documents that fit between what was taken of their source and its target.
 
     The document that would have crossed the target left this gap.  It matters in small sources
-    with long documents.
+    with long documents.  Documents with the fewest copies come first, so none is repeated while
+    others that fit are still missing.
     """
     gaps = (mixed.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n"))
             .select(F.col("source").alias("__source"), (F.col("t") - F.col("n")).alias("gap")))
     fits = (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("copies") < max_repeats)
     mixed = (mixed.join(broadcast_if_small(gaps, ["__source"]), F.col("source").eqNullSafe(F.col("__source")))
-             .withColumn("filling", F.when(fits, F.col("size")).otherwise(0)))
-    filled = running_total(mixed, "filling", F.col("shuffled"), slices, "filled",
-                           ["shuffled", "doc_id", "size"], within=["source"])
+             .withColumn("filling", F.when(fits, F.col("size")).otherwise(0))
+             .withColumn("turn", F.col("copies") % max_repeats))
+    filled = running_total(mixed, "filling", (F.col("turn") + F.col("shuffled")) / max_repeats, slices * max_repeats,
+                           "filled", ["turn", "shuffled", "doc_id", "size"], within=["source"])
     more = F.when((F.col("filling") > 0) & (F.col("filled") <= F.col("gap")), 1).otherwise(0)
-    return filled.withColumn("copies", F.col("copies") + more).drop("__source", "gap", "filling", "filled")
+    return filled.withColumn("copies", F.col("copies") + more).drop("__source", "gap", "filling", "filled", "turn")
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
