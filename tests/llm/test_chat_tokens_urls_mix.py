@@ -134,3 +134,13 @@ def test_no_document_is_repeated_while_others_that_fit_are_missing(spark, make_d
     plan = mix_plan(make_docs([*rows, (long_one, "w " * 3000, "a")]), weights=(5, 12)).where("source = 'a'").collect()
     assert {r["target"] for r in plan} == {5000}
     assert max(r["copies"] for r in plan) == 1 and sum(r["taken"] for r in plan) == 5000
+
+
+def test_a_url_on_many_pages_is_learned_from_once(spark):
+    urls = [f"http://h{i}.example.{site}/{path}/{i}" for i in range(60) for site in ("com", "net") for path in ("de", "fr")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    ruled = judge_urls(pages, SITE_RULES).where("rule is not null").select("page_id")
+    first = pages.join(ruled, "page_id").orderBy(F.xxhash64("url")).limit(1)
+    copies = first.crossJoin(spark.range(1000, 1300)).select(F.col("id").alias("page_id"), "url")
+    judged = judge_urls(pages.unionByName(copies), SITE_RULES, training_urls=100)
+    assert judged.where("block_probability is null").count() == 0

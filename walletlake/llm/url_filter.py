@@ -88,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], page_id: str = "page_id"
     """One row per page: page_id, host, path, rule, verdict, block_probability.
 
     The longest fitting rule decides.  All other URLs get the verdict of the trees, which learn
-    from at most ``training_urls`` URLs that rules decided, chosen by hash.  If rules gave only
+    from at most ``training_urls`` different URLs that rules decided, chosen by hash.  If rules gave only
     one verdict or none, the other URLs get that one, or ``allow``.  A null URL has an empty host
     and path.  The rules are written into the plan, so their number should stay below a few
     hundred.
@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], page_id: str = "page_id"
             .withColumn("match", matching_rule(rules)))
     read = materialize(_lexical(read, "url"), "url-features")
     train = (read.where("match is not null").withColumn("label", (F.col("match.verdict") == "block").cast("double"))
-             .orderBy(F.xxhash64("url"), "page_id").limit(training_urls))
+             .drop("page_id").distinct().orderBy(F.xxhash64("url"), "url").limit(training_urls))
     train = materialize(train, "url-training")
     verdicts = sorted(r[0] for r in train.select("match.verdict").distinct().collect())     # two at most
     out = ["page_id", "host", "path", F.col("match.rule").alias("rule")]
