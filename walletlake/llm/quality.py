@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlake.llm.textarrays import hash_ranges, lower_ascii, text_chunks, word_bounds
+from walletlake.operators.joins import broadcast_if_small
 from walletlake.session import materialize
 
-# Labelled documents to learn from, at most; chosen by a hash of their id.
+# Labelled documents to fit the weights on, at most; chosen by a hash of their id.
 TRAINING_DOCS = 20_000
 PAIRS_PER_DOC = 4
+# Stretches that values are counted in to find the one at a given place.
+_STRETCHES = 1000
 # Score that stands for the dividing quantile.
 THRESHOLD = 0.7
 
@@ -97,10 +100,26 @@ def _preferences(examples: DataFrame, n_good: int, n_bad: int, per_doc: int) ->
                       (sign == prefers_x).cast("double").alias("label"))
 
 
-def fit_strength(examples: DataFrame, per_doc: int = PAIRS_PER_DOC) -> tuple[np.ndarray, float]:
+def _value_at(values: DataFrame, place: int) -> float:
+    """The number at ``place``, from 0, in ascending order of the one column ``x``; exact at any size."""
+    low, high = values.agg(F.min("x"), F.max("x")).first()
+    while low < high:
+        inside = values.where(F.col("x").between(low, high))
+        stretches = (inside.groupBy(F.floor((F.col("x") - low) / (high - low) * _STRETCHES).alias("stretch"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).collect())
+        for s in sorted(stretches, key=lambda s: s["stretch"]):     # at most _STRETCHES + 1
+            if place < s["n"]:
+                low, high = s["low"], s["high"]
+                break
+            place -= s["n"]
+    return low
+
+
+def fit_strength(examples: DataFrame, labelled: DataFrame, per_doc: int = PAIRS_PER_DOC) -> tuple[np.ndarray, float]:
     """Weights of the measures, and the strength that divides good from bad.
 
-    ``examples`` has doc_id, quality (0 or 1) and measures.  With only one kind of example, or
+    Both frames have doc_id, quality (0 or 1) and measures.  The weights are fitted on
+    ``examples``, and the dividing strength is the quantile over all of ``labelled``.  With only one kind of example, or
     none, there is nothing to compare: the weights are 0 and every document counts as that kind,
     or as good.
     """
@@ -113,9 +132,10 @@ def fit_strength(examples: DataFrame, per_doc: int = PAIRS_PER_DOC) -> tuple[np.
     weights = model.coefficients.toArray()
     strength = F.aggregate(F.zip_with("measures", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w),
                            F.lit(0.0), lambda a, x: a + x)
-    # Halfway between the two examples on either side of the quantile.
-    quantile = (n_bad - 0.5) / (n_good + n_bad - 1)
-    return weights, examples.agg(F.percentile(strength, F.lit(quantile))).first()[0]
+    strengths = materialize(labelled.select(strength.alias("x"), "quality"), "strengths")
+    n_bad = strengths.where("quality = 0").count()
+    # Halfway between the two documents on either side of the quantile.
+    return weights, (_value_at(strengths, n_bad - 1) + _value_at(strengths, n_bad)) / 2
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -124,17 +144,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     """One row per row of ``docs``: doc_id, score (0 to 1) and predicted (1 from THRESHOLD on).
 
     ``labels`` says 0 or 1 for some ids; other labels and null ones are ignored.  Only rows of it
-    that meet ``learn_from`` are learned from, at most ``training_docs``.  Scores depend on the
-    text alone: equal texts have equal scores, and null ones count as empty.
+    that meet ``learn_from`` are learned from: at most ``training_docs`` for the weights, and all
+    for the strength that divides good from bad.  Scores depend on the text alone: equal texts have equal scores, and null ones count as empty.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
     chosen = chosen.where(learn_from) if learn_from is not None else chosen
-    chosen = (chosen.select(F.col(doc_id).alias("__id"), F.col(label).cast("int").alias("quality"))
-              .orderBy(F.xxhash64("__id"), "__id", "quality").limit(training_docs))
-    examples = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("__id")).select(
+    chosen = chosen.select(F.col(doc_id).alias("__id"), F.col(label).cast("int").alias("quality"))
+    labelled = docs.join(broadcast_if_small(chosen), F.col(doc_id) == F.col("__id")).select(
         F.col("__id").cast("long").alias("doc_id"), "quality", F.col(text))
-    examples = materialize(examples.mapInArrow(_measured, "doc_id long, quality int, measures array<double>"), "examples")
-    weights, divide = fit_strength(examples)
+    labelled = materialize(labelled.mapInArrow(_measured, "doc_id long, quality int, measures array<double>"), "labelled")
+    sample = (chosen.select(F.col("__id").cast("long").alias("doc_id"), "quality")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_docs))
+    examples = materialize(labelled.join(F.broadcast(sample), ["doc_id", "quality"], "left_semi"), "examples")
+    weights, divide = fit_strength(examples, labelled)
     offset = np.log(THRESHOLD / (1 - THRESHOLD))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
