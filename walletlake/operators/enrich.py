@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.timeparts import combine_date_time, lenient_date, midnight, month_of_year
 from walletlake.operators.joins import broadcast_if_small, null_safe_join
+from walletlake.session import materialize
 
 PRODUCT_KEYS = ("product_id", "product_type_id", "module_id")
 # The three cash-flow labels that get columns of their own, with their column stems.
@@ -53,6 +54,17 @@ def join_products(transactions: DataFrame, products: DataFrame, category_map: Da
     return null_safe_join(transactions, dim, PRODUCT_KEYS)
 
 
+def stored_dimension(products: DataFrame, category_map: DataFrame) -> DataFrame:
+    """The catalogue with its flow labels, computed once for many small joins."""
+    return broadcast_if_small(materialize(product_flow_dimension(products, category_map), "product-flows"),
+                              ("product_name", "txn_flow"))
+
+
+def enrich_with(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Enriched transactions, given the result of ``stored_dimension``."""
+    return _enriched_columns(null_safe_join(transactions.drop("remarks"), dimension, PRODUCT_KEYS))
+
+
 def enrich_transactions(transactions: DataFrame, products: DataFrame,
                         category_map: DataFrame, broadcast_bytes: int | None = None,
                         keep: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +74,10 @@ def enrich_transactions(transactions: DataFrame, products: DataFrame,
     invalid time text fails the job).  Columns named in ``keep`` pass unchanged.  last_modified_date and created_date become
     timestamps at midnight; last_modified_date_bs is read leniently as a Gregorian date.
     """
-    joined = join_products(transactions.drop("remarks"), products, category_map, broadcast_bytes)
+    return _enriched_columns(join_products(transactions.drop("remarks"), products, category_map, broadcast_bytes), keep)
+
+
+def _enriched_columns(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return joined.select(
         "txn_id", "payer_account_id", "product_id", "product_type_id", "module_id", "amount",
         "reward_point", "revenue_amount",

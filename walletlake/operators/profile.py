@@ -65,6 +65,11 @@ def _mean(total: Column, n: Column) -> Column:
     return F.try_divide(total.cast("double"), n.cast("double"))
 
 
+def _money_sum(value: Column | str) -> Column:
+    """Sums of money keep one type, however often stored sums are added up again."""
+    return F.sum(value).cast(MONEY)
+
+
 def profile_cells(enriched: DataFrame, grain: str = "month_of_year",
                   by_product: bool = True) -> DataFrame:
     """Aggregate enriched rows to (account, month_key[, product_name]) cells.
@@ -78,8 +83,8 @@ def profile_cells(enriched: DataFrame, grain: str = "month_of_year",
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count("txn_flow").alias("flow_rows"),
-        F.sum(F.coalesce("revenue_amount", _zero())).alias("revenue"),
-        F.sum(F.when(F.col("dates").isNotNull(), F.coalesce("revenue_amount", _zero())))
+        _money_sum(F.coalesce("revenue_amount", _zero())).alias("revenue"),
+        _money_sum(F.when(F.col("dates").isNotNull(), F.coalesce("revenue_amount", _zero())))
          .alias("dated_revenue"),
         F.count("dates").alias("dated_rows"),
         F.sum(F.coalesce("reward_point", F.lit(0).cast("bigint"))).alias("reward"),
@@ -90,30 +95,32 @@ def profile_cells(enriched: DataFrame, grain: str = "month_of_year",
         is_flow = F.col("txn_flow") == F.lit(label)
         aggs += [
             F.count(F.when(is_flow, F.lit(1))).alias(f"{stem}_rows"),
-            F.sum(F.when(is_flow, F.coalesce("amount", _zero()))).alias(f"{stem}_amount"),
+            _money_sum(F.when(is_flow, F.coalesce("amount", _zero()))).alias(f"{stem}_amount"),
             F.count(F.when(is_flow, F.col("amount"))).alias(f"{stem}_count"),
         ]
     return enriched.groupBy(*keys).agg(*aggs)
 
 
-def _cell_sums() -> list[str]:
-    sums = ["rows", "flow_rows", "revenue", "dated_revenue", "dated_rows", "reward", "usage"]
+def _added_up() -> list[Column]:
+    """The measures of several cells as those of one."""
+    counts = ["rows", "flow_rows", "dated_rows", "reward", "usage"]
+    money = ["revenue", "dated_revenue"]
     for _, stem in FLOWS:
-        sums += [f"{stem}_rows", f"{stem}_amount", f"{stem}_count"]
-    return sums
+        counts += [f"{stem}_rows", f"{stem}_count"]
+        money += [f"{stem}_amount"]
+    return [*(F.sum(c).alias(c) for c in counts), *(_money_sum(c).alias(c) for c in money),
+            F.max("max_dates").alias("max_dates")]
 
 
 def month_cells(cells: DataFrame) -> DataFrame:
     """Roll product cells up to (account, month_key) cells."""
-    return (cells.groupBy(ACCT, "month_key")
-            .agg(*[F.sum(c).alias(c) for c in _cell_sums()], F.max("max_dates").alias("max_dates")))
+    return cells.groupBy(ACCT, "month_key").agg(*_added_up())
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
     """Combine cells of the same (account, month_key, product_name), e.g. stored cells
     and the cells of newly arrived rows; the result does not depend on arrival order."""
-    return (cells.groupBy(ACCT, "month_key", "product_name")
-            .agg(*[F.sum(c).alias(c) for c in _cell_sums()], F.max("max_dates").alias("max_dates")))
+    return cells.groupBy(ACCT, "month_key", "product_name").agg(*_added_up())
 
 
 def latest_timestamp(cells: DataFrame) -> Column:
@@ -231,18 +238,22 @@ class ProfileParts:
         self._build(cells)
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, grain: str = "month_of_year") -> "ProfileParts":
-        """Parts over cells that were aggregated (and stored) earlier."""
+    def from_cells(cls, cells: DataFrame, grain: str = "month_of_year",
+                   latest: Column | None = None) -> "ProfileParts":
+        """Parts over cells that were aggregated (and stored) earlier.
+
+        With the cells of some accounts only, ``latest`` is the latest timestamp of all.
+        """
         parts = cls.__new__(cls)
         parts.grain = grain
         parts.enriched = None
-        parts._build(cells)
+        parts._build(cells, latest)
         return parts
 
-    def _build(self, cells: DataFrame) -> None:
+    def _build(self, cells: DataFrame, latest: Column | None = None) -> None:
         self.cells = cells
         self.month_cells = month_cells(cells)
-        self.latest = latest_timestamp(cells)
+        self.latest = latest_timestamp(cells) if latest is None else latest
         self.latest_key = _key_of_timestamp(self.latest, self.grain)
         self.numbers = account_numbers(self.month_cells, self.latest_key)
         self.product_counts = account_product_counts(cells)
@@ -423,6 +434,9 @@ def _profile_sql(grain: str, keep_inactive: bool = False) -> str:
 
 CUSTOMER_PROFILE_SQL = _profile_sql("month_of_year")
 CUSTOMER_PROFILE_YEAR_MONTH_SQL = _profile_sql("year_month")
+# The profile over transactions with a date only, as merging month by month gives it.
+CUSTOMER_PROFILE_DATED_SQL = CUSTOMER_PROFILE_SQL.replace(
+    "FROM rw_transaction_data t", "FROM (SELECT * FROM rw_transaction_data WHERE last_modified_date IS NOT NULL) t")
 CUSTOMER_PROFILE_KEEP_INACTIVE_SQL = _profile_sql("month_of_year", keep_inactive=True)
 
 _FEATURE_CTES = "WITH " + _profile_ctes("month_of_year")

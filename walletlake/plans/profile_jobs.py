@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.operators import enrich as E
 from walletlake.operators import profile as P
+from walletlake.plans.profile_store import ProfileStore, merge_months
 from walletlake.session import materialize, work_folder
 from walletlake.sources.csv_report import read_csv_report, write_csv_report
 from walletlake.sources.tables import read_category_map, read_profile_inputs, read_transactions
@@ -125,3 +126,10 @@ def top_products_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def nth_used_product(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     return P.nth_used_product(P.product_counts(enriched(spark, folder)), n)
+
+
+def profile_incremental_merge_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored profile after all months of transactions were merged into it, oldest first."""
+    store = ProfileStore(spark, work_folder(spark, "stored-profile"))
+    merge_months(store, *read_profile_inputs(spark, folder))
+    return store.read()
