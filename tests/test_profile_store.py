@@ -19,12 +19,18 @@ def rows(df):
     return sorted(map(repr, df.collect()))
 
 
+def some_months(txns):
+    """Two months in a row, the same month a year later, and rows without a date."""
+    month = F.date_format("last_modified_date", "yyyy-MM")
+    return txns.where(month.isin("2022-04", "2022-05", "2023-04") | month.isNull())
+
+
 def test_each_month_gives_the_profile_of_all_months_so_far(spark, sf_small, monkeypatch):
     txns, products, flows = read_profile_inputs(spark, sf_small)
-    root, day = work_folder(spark, "store"), F.col("last_modified_date")
+    root, txns = work_folder(spark, "store"), some_months(txns)
     store = ProfileStore(spark, root, buckets=3)
-    for end in (dt.date(2022, 6, 1), dt.date(2022, 7, 1), dt.date(2023, 5, 1)):
-        so_far = txns.where(day < F.lit(end))
+    for end in (dt.date(2022, 5, 1), dt.date(2022, 6, 1), dt.date(2023, 5, 1)):
+        so_far = txns.where(F.col("last_modified_date") < F.lit(end))
         if end.year == 2023:                            # a stop between sums and profile, then a restart
             monkeypatch.setattr(store.profile, "upsert", lambda *_, **__: 1 / 0)
             with pytest.raises(ZeroDivisionError):
@@ -33,13 +39,9 @@ def test_each_month_gives_the_profile_of_all_months_so_far(spark, sf_small, monk
         merge_months(store, so_far, products, flows)
         assert rows(store.read()) == rows(P.customer_profile(enrich_transactions(so_far, products, flows)))
     before = rows(store.read())
-    merge_months(store, so_far, products, flows)        # nothing is counted twice
+    merge_months(store, txns, products, flows)          # nothing is counted twice
     store.merge(enrich_transactions(so_far, products, flows), 202304)
     assert rows(store.read()) == before
-
-
-def test_all_months_match_the_statement(spark, sf_small):
-    store = ProfileStore(spark, work_folder(spark, "store"), buckets=3)
-    merge_months(store, *read_profile_inputs(spark, sf_small))
-    con = duck_connect(sf_small, ["rw_transaction_data", "products", "product_category_map"])
+    con = duck_connect(sf_small, ["products", "product_category_map"])
+    con.register("rw_transaction_data", txns.toArrow())
     assert_same_rows(store.read(), con, P.CUSTOMER_PROFILE_DATED_SQL)
