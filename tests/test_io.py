@@ -116,6 +116,20 @@ def test_landed_parse_matches_brute_force(spark, data_root):
     assert bad > 0
 
 
+def test_hostile_landed_lines_are_quarantined_in_time(spark):
+    # Made-up lines for the test: very many quotes or commas, and bytes that are no UTF-8.
+    good = "1,2,3,4,,5.5,,,2024-02-29,9:5:0,{},"
+    lines = [good.format("नमस्ते\x85").encode(), good.format('"' + 'a""' * 50_000 + '"').encode(), b"," * 100_000, b'"' * 100_001,
+             good.format("x").encode().replace(b"x", b"\xff\xfe"), good.format('"1,2"').encode() + b"\r", b"\xef\xbb\xbf"]
+    files = spark.createDataFrame([("/t/a.csv", b"\n".join(lines))], "path string, content binary")
+    parsed = {r["line_number"]: r for r in landed.parse_landed_lines(files).collect()}
+    assert {n: r["reason"] for n, r in parsed.items()} == {
+        1: None, 2: None, 3: "field_count", 4: "field_count", 5: "bad_encoding", 6: None, 7: "field_count"}
+    assert parsed[1]["last_modified_date_bs"] == "नमस्ते\x85" and parsed[2]["last_modified_date_bs"] == 'a"' * 50_000
+    assert parsed[5]["raw_line"] == good.format("\ufffd\ufffd") and parsed[6]["last_modified_date_bs"] == "1,2"
+    assert (parsed[1]["amount"], parsed[1]["last_modified_date"], parsed[1]["time"]) == (Decimal("5.50"), dt.date(2024, 2, 29), "9:5:0")
+
+
 def test_partitioned_append_restores_null_partition(spark, sf_small):
     txns = spark.read.parquet(f"{sf_small}/rw_transaction_data.parquet")
     path = work_folder(spark, "append")

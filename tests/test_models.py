@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from walletlake.operators import enrich as E
 from walletlake.operators import models
@@ -74,3 +75,31 @@ def test_churn_features_and_scores(spark, sf_small):
     ranked = sorted(got.values(), key=lambda r: r["recency_days"])
     half = len(ranked) // 2
     assert sum(r["churn_probability"] for r in ranked[:half]) / half < sum(r["churn_probability"] for r in ranked[-half:]) / half
+
+
+def test_ranking_quality_counts_all_pairs(spark):
+    rng = np.random.default_rng(9)
+    rows = [(float(rng.integers(0, 12)) / 4, bool(rng.random() < 0.4)) for _ in range(300)]
+    won = [(a > b) + (a == b) / 2 for a, up in rows if up for b, other in rows if not other]
+    table = spark.createDataFrame(rows, "score double, left boolean")
+    assert abs(models.ranking_quality(table, "score", "left") - np.mean(won)) < 1e-12
+    assert models.ranking_quality(table.where("left"), "score", "left") is None
+    assert models.ranking_quality(table.limit(0), "score", "left") is None
+
+
+def test_held_out_months_change_no_score(spark, sf_small):
+    en = E.enrich_transactions(*read_profile_inputs(spark, sf_small)).cache()
+    got = {r["payer_account_id"]: r for r in models.churn_holdout(en).collect()}
+    pdf = en.select("payer_account_id", "last_modified_date").toPandas().dropna()
+    months = pdf["last_modified_date"].dt.year * 12 + pdf["last_modified_date"].dt.month
+    late = months > months.max() - 3
+    stayed = set(pdf["payer_account_id"][late])
+    assert {a: r["churned"] for a, r in got.items()} == {a: a not in stayed for a in pdf["payer_account_id"][~late]}
+    assert len({r["auc"] for r in got.values()}) == 1 and got.popitem()[1]["auc"] > 0.6
+    # Only one of the late rows is left, in the last month.
+    last = en.where(F.col("last_modified_date") == F.lit(pdf["last_modified_date"].max())).limit(1)
+    first_late = pdf["last_modified_date"][late].min().replace(day=1)
+    changed = en.where(F.col("last_modified_date") < F.lit(first_late)).unionByName(last)
+    for r in models.churn_holdout(changed).collect():
+        if r["payer_account_id"] in got:
+            assert abs(r["score"] - got[r["payer_account_id"]]["score"]) < 1e-6

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,30 +122,67 @@ CHURN_FEATURES = ("f_frequency", "f_monetary", "f_revenue", "f_active_months", "
                   "f_recency_days")
 
 
+def _churn_scores(daily: DataFrame, horizon_months: int) -> DataFrame:
+    """Features and churn_probability of every account in ``daily``, learned from ``daily`` alone.
+
+    The model learns from behaviour up to ``horizon_months`` before the latest date, and from who
+    was inactive since.  Scores are its weights applied to the features of the whole history.
+    """
+    latest = F.lit(daily.agg(F.max("last_modified_date")).first()[0]).cast("date")
+    cutoff = F.add_months(latest, -horizon_months)
+    day = F.to_date("last_modified_date")
+    after = daily.where(day > cutoff).select(ACCT).distinct().withColumn("_active_after", F.lit(True))
+    train = (_churn_features(_behaviour(daily.where(day <= cutoff)), cutoff).join(after, ACCT, "left")
+             .withColumn("label", F.col("_active_after").isNull().cast("double")))
+    current = _churn_features(_behaviour(daily), latest)
+    counts = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if counts[1] in (0, counts[0]):                     # nothing to tell apart: all score alike
+        return current.withColumn("churn_probability", F.lit(float(counts[1] > 0)))
+    assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features")
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(train))
+    margin = sum((F.col(name) * float(w) for name, w in zip(CHURN_FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return current.withColumn("churn_probability", 1 / (1 + F.exp(-margin)))
+
+
 def churn_propensity(enriched: DataFrame, profile_accounts: DataFrame,
                      horizon_months: int = 3) -> DataFrame:
-    """Probability that an account has no activity in the next ``horizon_months``.
+    """Probability that an account has no activity in the next ``horizon_months``."""
+    scored = _churn_scores(materialize(_daily_use(enriched), "daily-use"), horizon_months)
+    return scored.join(profile_accounts, ACCT, "left_semi").select(
+        ACCT, "churn_probability", F.col("f_recency_days").cast("int").alias("recency_days"),
+        F.round(F.expm1("f_frequency")).cast("bigint").alias("frequency"))
+
 
-    Training: behaviour up to a cutoff ``horizon_months`` before the latest date, labelled
-    by whether the account was inactive after the cutoff.  Scoring: the same features
-    over the whole history, for every profiled account.
+def ranking_quality(scored: DataFrame, score: str, positive: str) -> float | None:
+    """The share of all pairs of a positive and a negative row in which the positive scores higher.
+
+    Equal scores count half.  None without such pairs.  Exact: it follows from the ranks of the
+    positive rows, where equal scores share the mean of their ranks.
     """
-    daily = materialize(_daily_use(enriched), "daily-use")
+    ranked = count_smaller(scored.select(score, positive), {score: "smaller"})
+    ties = ranked.groupBy(score, "smaller").agg(F.count(F.lit(1)).alias("n"), F.count_if(positive).alias("p"))
+    twice_ranks = F.col("p").cast("decimal(19,0)") * (2 * F.col("smaller") + F.col("n") + 1).cast("decimal(19,0)")
+    total, positives, ranks = ties.agg(F.sum("n"), F.sum("p"), F.sum(twice_ranks)).first()
+    if not positives or positives == total:
+        return None
+    above = int(ranks) - positives * (positives + 1)            # twice the pairs that are in order
+    return above / (2 * positives * (total - positives))
+
+
+def churn_holdout(enriched: DataFrame, held_out_months: int = 3) -> DataFrame:
+    """Scores of the churn model for accounts known before the last months, and what then happened.
+
+    The last ``held_out_months`` calendar months only say who stayed away (churned); scores come
+    from the months before.  ``auc`` tells how well they rank those who left above the others.
+    """
+    daily = materialize(_daily_use(enriched.where(F.col(ACCT).isNotNull() & F.col("last_modified_date").isNotNull())), "daily-use")
     latest = daily.agg(F.max("last_modified_date")).first()[0]
-    cutoff = F.add_months(F.lit(latest).cast("date"), -horizon_months)
-    before = daily.where(F.to_date("last_modified_date") <= cutoff)
-    after = (daily.where(F.to_date("last_modified_date") > cutoff)
-             .where(F.col(ACCT).isNotNull()).select(ACCT).distinct()
-             .withColumn("_active_after", F.lit(1)))
-    train = (_churn_features(_behaviour(before), cutoff).join(after, ACCT, "left")
-             .withColumn("label", F.when(F.col("_active_after").isNull(), 1.0).otherwise(0.0)))
-    assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features")
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(train))
-    current = _churn_features(_behaviour(daily), F.lit(latest).cast("date"))
-    scored = model.transform(assembler.transform(current.join(profile_accounts, ACCT, "left_semi")))
-    return scored.select(ACCT, vector_to_array("probability")[1].alias("churn_probability"),
-                         F.col("f_recency_days").cast("int").alias("recency_days"),
-                         F.expm1("f_frequency").cast("bigint").alias("frequency"))
+    first_day = F.add_months(F.trunc(F.lit(latest).cast("date"), "month"), 1 - held_out_months)
+    held_out = F.to_date("last_modified_date") >= first_day
+    stayed = daily.where(held_out).select(ACCT).distinct().withColumn("_stayed", F.lit(True))
+    scored = materialize(_churn_scores(daily.where(~held_out), held_out_months).join(stayed, ACCT, "left").select(
+        ACCT, F.col("_stayed").isNull().alias("churned"), F.col("churn_probability").alias("score")), "churn-scores")
+    return scored.withColumn("auc", F.lit(ranking_quality(scored, "score", "churned")).cast("double"))
 
 
 # ---------------------------------------------------------------------------------------

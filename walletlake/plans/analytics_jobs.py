@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.operators import accounts, approx, models, quality, reports
+from walletlake.operators import accounts, approx, models, quality, reports, usage
 from walletlake.operators import enrich as E
 from walletlake.operators import profile as P
 from walletlake.plans.profile_jobs import enriched
@@ -106,3 +106,15 @@ def product_recommendations(spark: SparkSession, folder: str, top: int = 5) -> D
 
 def next_month_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.next_month_revenue_forecast(enriched(spark, folder))
+
+
+def churn_propensity_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_holdout(enriched(spark, folder))
+
+
+def products_used_together(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.products_used_together(enriched(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.cohort_retention(read_transactions(spark, folder))
