@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+from walletlake.llm import line_dedup
 from walletlake.llm.cuckoo import CuckooFilter
 from walletlake.llm.exact_dedup import exact_duplicates
 from walletlake.llm.line_dedup import LineIndex, dedup_lines
+from walletlake.sources.keyed_table import KeyedTable
 
 SPACE = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans({c: c + 32 for c in range(65, 91)})
@@ -45,6 +47,33 @@ def test_lines_of_odd_texts(make_docs, odd_texts):
     assert dedup_lines(make_docs([])).count() == 0
 
 
+def test_lines_meet_the_filter_of_their_shard(spark, data_root, make_docs, monkeypatch):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
+    want = lines_result(docs)
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", -1)
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 300)         # frequent lines are split up
+    assert lines_result(docs) == want
+    assert dedup_lines(make_docs([])).count() == 0
+
+
+def test_texts_of_very_many_lines(make_docs):
+    text = "\n".join(f"line number {i} of a long text" for i in range(300_000))
+    got = {r["doc_id"]: (r["n_dropped"], len(r["text"])) for r in dedup_lines(make_docs([text + "\nown"] * 2 + [text])).collect()}
+    assert got == {0: (300_000, 3), 1: (300_000, 3), 2: (0, len(text))}
+
+
+def test_only_lines_of_changed_documents_are_counted(spark, make_docs, monkeypatch):
+    index, changed = LineIndex(spark), []
+    upsert = KeyedTable.upsert
+    monkeypatch.setattr(KeyedTable, "upsert", lambda self, rows, *a, **b: (changed.append(rows.count()), upsert(self, rows, *a, **b)))
+    index.insert(make_docs([(i, f"This line is only in document {i}.\nAnd this one is everywhere.") for i in range(50)]))
+    index.delete(spark.createDataFrame([(49,)], "id long"))
+    index.insert(make_docs([(49, "And this one is everywhere.\nA line that is quite new.")]))   # the id comes back
+    assert changed == [51, 2, 2]
+    rows = {(r["n_docs"], r["keeper"]) for r in index.repeated.collect()}
+    assert rows == {(50, 49)} and index.dropped_lines().count() == 49
+
+
 def test_deleting_documents_restores_lines(spark, make_docs):
     line = "A line that four documents have."
     index = LineIndex(spark)
