@@ -8,7 +8,7 @@ beside the text.  Every step can be read back from the formatted text.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,17 +38,30 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-def _flatten(parts: Column) -> Column:
-    """Content as text: escaped texts and placeholders in order."""
-    return F.array_join(F.transform(parts, lambda p: F.when(
-        p["kind"] == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), p["kind"], F.lit("|>")))), "")
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["kind"], F.lit("text")) == "text"
+
+
+def _flatten(parts: Column, kinds: Sequence[str]) -> Column:
+    """Content as text: escaped texts and placeholders in order.
+
+    Texts that follow each other are escaped as one, so that no control string arises between them.
+    """
+    def add(so_far: Column, part: Column) -> Column:
+        unknown = F.raise_error(F.concat(F.lit("unknown kind of content: "), part["kind"])).cast("string")
+        placeholder = F.when(part["kind"].isin(*kinds), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(unknown)
+        return F.when(_is_text(part), F.struct(
+            so_far["done"].alias("done"), F.concat(so_far["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))).otherwise(
+            F.struct(F.concat(so_far["done"], escape(so_far["open"]), placeholder).alias("done"), F.lit("").alias("open")))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), add,
+                       lambda so_far: F.concat(so_far["done"], escape(so_far["open"])))
 
 
 def _attachments(parts: Column, rates: Mapping[str, float]) -> Column:
     """Kind, reference and expanded token count of each part that isn't text."""
     per_unit = F.create_map(*(F.lit(x) for pair in rates.items() for x in pair))
-    return F.transform(F.filter(parts, lambda p: p["kind"] != "text"), lambda p: F.struct(
+    return F.transform(F.filter(parts, lambda p: ~_is_text(p)), lambda p: F.struct(
         p["kind"].alias("kind"), p["reference"].alias("reference"),
         F.ceil(F.coalesce(p["amount"] * per_unit[p["kind"]], F.lit(1.0))).alias("n_tokens")))
 
@@ -60,14 +73,14 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
 
     Turns follow their number, null first; equal numbers are ordered by role and content, and
     repeated rows all stay.  Null parts are no content.  ``loss_spans`` holds (start, length) in characters, from 1, of what
-    the trained role says.  A null role is empty.  Parts must be of type ``PARTS``; the kinds
-    besides text are the keys of ``rates``.  A conversation ends up in one row, so it must fit
+    the trained role says.  A null role is empty.  Parts must be of type ``PARTS``; a null kind is
+    text, the other kinds are the keys of ``rates``, and any further one fails the job.  A conversation ends up in one row, so it must fit
     in memory.
     """
     given = F.coalesce(F.col(parts), F.array().cast(PARTS))
     name = F.replace(escape(F.coalesce(F.col(role), F.lit(""))), F.lit("\n"), F.lit(LINE_BREAK))
     rows = turns.select(F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), name.alias("role"),
-                        _flatten(given).alias("content"), _attachments(given, rates).alias("attachments"))
+                        _flatten(given, sorted(rates)).alias("content"), _attachments(given, rates).alias("attachments"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     head = F.concat(F.lit(START), F.col("role"), F.lit("\n"))
     rows = (rows.withColumn("head", head).withColumn("whole", F.concat("head", "content", F.lit(END + "\n")))

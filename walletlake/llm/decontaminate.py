@@ -1,7 +1,7 @@
 """Benchmark decontamination: find passages of test items inside training documents.
 
 An item's passages are its windows of 13 consecutive words.  Every run of 5 words in them is
-hashed, and the hash marks bits in a map of fixed size that all tasks get.  Wherever 13 words of a
+hashed, and the hash marks bits in a map that all tasks get; it grows with the benchmark.  Wherever 13 words of a
 document equal a window, one of the runs that start at every ninth word lies inside.  So only
 these are looked up in the map, and the few windows around those found are compared in full.
 """
@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.operators.joins import broadcast_if_small
+from walletlake.session import materialize
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least one word in this many lies in a benchmark window.
 WORDS_PER_HIT = 20
 # Words in a run that is looked up, at most.
 RUN_WORDS = 5
-# Bits of the map of benchmark runs.  With more runs than a tenth of this, more windows of the
-# documents are compared word by word for nothing.
-MAP_BITS = 1 << 20
+# Bits of the map for each benchmark run: with two of 16 marked, about one in 70 other runs of a
+# document is taken for one of them and compared for nothing.  A map has at least 2 ** 20 bits.
+BITS_PER_RUN = 16
 
 # Words are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -42,34 +43,35 @@ def _run_and_step(length: int) -> tuple[int, int]:
     return run, length - run + 1
 
 
-def _bit(hash: Column, probe: int) -> Column:
+def _bit(hash: Column, probe: int, map_bits: int) -> Column:
     """The place in the map that a hash marks for the first or second time."""
-    return F.shiftrightunsigned(hash, 20 * probe).bitwiseAND(MAP_BITS - 1)
+    return F.shiftrightunsigned(hash, 32 * probe).bitwiseAND(map_bits - 1)
 
 
-def _run_map(table: DataFrame, lengths: Sequence[int]) -> Column:
-    """The marked bits as a constant array of 64-bit values; its size doesn't depend on the benchmark."""
+def _run_map(table: DataFrame, lengths: Sequence[int]) -> tuple[Column, int]:
+    """The marked bits as a constant array of 64-bit values, and their number."""
     words = F.split("window_text", " ")
     runs = F.lit(None).cast("array<bigint>")
     for n in lengths:
         run, step = _run_and_step(n)
         runs = F.when(F.col("length") == n, F.transform(
             F.sequence(F.lit(1), F.lit(step)), lambda i: F.xxhash64(F.slice(words, i, run)))).otherwise(runs)
-    bits = (table.select(F.explode(runs).alias("hash")).distinct()
-            .select(F.explode(F.array(*(_bit(F.col("hash"), probe) for probe in (0, 1)))).alias("bit")))
+    hashes = materialize(table.select(F.explode(runs).alias("hash")).distinct(), "benchmark-runs")
+    map_bits = 1 << min(31, max(20, (hashes.count() * BITS_PER_RUN).bit_length()))
+    bits = hashes.select(F.explode(F.array(*(_bit(F.col("hash"), probe, map_bits) for probe in (0, 1)))).alias("bit"))
     marked = bits.groupBy(F.shiftright("bit", 6).cast("int").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).collect()
     values = {r["at"]: r["bits"] for r in marked}
     # Written as text, which the planner turns into one constant.
-    return F.split(F.lit(",".join(str(values.get(i, 0)) for i in range(MAP_BITS // 64))), ",").cast("array<bigint>")
+    return F.split(F.lit(",".join(str(values.get(i, 0)) for i in range(map_bits // 64))), ",").cast("array<bigint>"), map_bits
 
 
-def _likely_windows(words: str, length: int, run_map: Column) -> Column:
+def _likely_windows(words: str, length: int, run_map: Column, map_bits: int) -> Column:
     """Length and start, from 0, of all windows of ``length`` words around a run that the map knows."""
     run, step = _run_and_step(length)
 
     def marked(hash: Column, probe: int) -> Column:
-        bit = _bit(hash, probe)
+        bit = _bit(hash, probe, map_bits)
         return F.get(run_map, F.shiftright(bit, 6).cast("int")).bitwiseAND(
             F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(63).cast("int"))) != 0
 
@@ -109,10 +111,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     table = benchmark_windows(benchmark, item_id, item_text, window)
     lengths = sorted(r["length"] for r in table.select("length").distinct().collect())  # at most ``window`` values
     read = docs.select(F.col(doc_id).alias("doc_id"), words(text).alias("w"))
-    run_map = _run_map(table, lengths)
+    run_map, map_bits = _run_map(table, lengths)
     # The first entry stands for the document itself and keeps it when nothing is found.
     itself = F.array(F.struct(F.lit(0).alias("length"), F.lit(0).alias("start")))
-    marked = [_likely_windows("w", n, run_map) for n in lengths]
+    marked = [_likely_windows("w", n, run_map, map_bits) for n in lengths]
     looked_up = (read.select("doc_id", "w", F.inline(F.concat(itself, *marked)))
                  .withColumn("text", F.when(F.col("length") > 0, F.array_join(F.slice("w", F.col("start") + 1, F.col("length")), " ")))
                  .select("doc_id", "length", "start", "text", F.when(F.col("length") == 0, F.size("w")).alias("n_words")))
