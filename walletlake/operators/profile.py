@@ -277,6 +277,25 @@ def customer_profile(enriched: DataFrame, grain: str = "month_of_year",
     return ProfileParts(enriched, grain, materialize).profile(keep_inactive)
 
 
+def profile_change(enriched: DataFrame) -> DataFrame:
+    """Accounts that entered, left or stayed in the profile since the last month before the latest.
+
+    Months are calendar months.  Both profiles come from one stored set of cells: that of before
+    leaves out the cells from the latest month on.  Rows without a date count in neither.
+    """
+    cells = materialize_frame(profile_cells(enriched, "year_month").where("month_key IS NOT NULL"), "profile-cells")
+    latest = _key_of_timestamp(latest_timestamp(cells), "year_month")
+
+    def as_of(cells: DataFrame, when: str) -> DataFrame:
+        return ProfileParts.from_cells(cells, "year_month").profile().select(
+            ACCT, F.col("this_month_revenue").alias(f"revenue_{when}"), F.col("product_usage").alias(f"usage_{when}"),
+            F.col("most_used_product").alias(f"product_{when}"), F.lit(True).alias(f"in_{when}"))
+
+    both = as_of(cells.where(F.col("month_key") < latest), "before").join(as_of(cells, "now"), ACCT, "full")
+    status = F.when(F.col("in_before").isNull(), "entered").when(F.col("in_now").isNull(), "left").otherwise("stayed")
+    return both.select(ACCT, status.alias("status"), *(f"{c}_{w}" for c in ("revenue", "usage", "product") for w in ("before", "now")))
+
+
 # ---------------------------------------------------------------------------------------
 # Single features, each over the same cells as the profile.
 
@@ -439,6 +458,18 @@ CUSTOMER_PROFILE_DATED_SQL = CUSTOMER_PROFILE_SQL.replace(
     "FROM rw_transaction_data t", "FROM (SELECT * FROM rw_transaction_data WHERE last_modified_date IS NOT NULL) t")
 CUSTOMER_PROFILE_KEEP_INACTIVE_SQL = _profile_sql("month_of_year", keep_inactive=True)
 
+_YEAR_MONTH_OF = CUSTOMER_PROFILE_YEAR_MONTH_SQL.replace(
+    "FROM rw_transaction_data t", "FROM (SELECT * FROM rw_transaction_data WHERE {rows}) t")
+_BEFORE = ("last_modified_date < (SELECT date_trunc('month', max(dates)) FROM (WITH " + ENRICHED_CTE + " SELECT dates FROM enriched))")
+PROFILE_MONTH_CHANGE_SQL = f"""
+SELECT payer_account_id,
+       CASE WHEN b.product_usage IS NULL THEN 'entered' WHEN n.product_usage IS NULL THEN 'left' ELSE 'stayed' END AS status,
+       b.this_month_revenue AS revenue_before, n.this_month_revenue AS revenue_now, b.product_usage AS usage_before,
+       n.product_usage AS usage_now, b.most_used_product AS product_before, n.most_used_product AS product_now
+FROM ({_YEAR_MONTH_OF.replace("{rows}", _BEFORE)}) b
+FULL JOIN ({_YEAR_MONTH_OF.replace("{rows}", "last_modified_date IS NOT NULL")}) n USING (payer_account_id)
+"""
+
 _FEATURE_CTES = "WITH " + _profile_ctes("month_of_year")
 FLOW_AMOUNT_SUMMARY_SQL = _FEATURE_CTES + "SELECT * FROM fa"
 FLOW_COUNT_SUMMARY_SQL = _FEATURE_CTES + "SELECT * FROM fc"

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.operators import accounts, approx, models, quality, reports, usage
+from walletlake.operators import accounts, approx, customers, models, quality, reports, usage
 from walletlake.operators import enrich as E
 from walletlake.operators import profile as P
 from walletlake.plans.profile_jobs import enriched
-from walletlake.sources.tables import read_category_map, read_products, read_transactions
+from walletlake.sources.tables import read_category_map, read_products, read_table, read_transactions
 
 
 def account_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +118,7 @@ def products_used_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return usage.cohort_retention(read_transactions(spark, folder))
+
+
+def near_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.similar_names(read_table(spark, folder, "wallet_customers", ("account_id", "full_name")))

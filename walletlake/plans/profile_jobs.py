@@ -133,3 +133,7 @@ def profile_incremental_merge_monthly(spark: SparkSession, folder: str) -> DataF
     store = ProfileStore(spark, work_folder(spark, "stored-profile"))
     merge_months(store, *read_profile_inputs(spark, folder))
     return store.read()
+
+
+def profile_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    return P.profile_change(enriched(spark, folder))
