@@ -302,6 +302,8 @@ def profile_change(enriched: DataFrame) -> DataFrame:
 def _numbers_only(enriched: DataFrame, grain: str = "month_of_year",
                   with_latest: bool = False) -> DataFrame:
     cells = profile_cells(enriched, grain, by_product=False)
+    if with_latest:                     # they are read twice, the transactions once
+        cells = materialize_frame(cells, "month-cells")
     latest_key = _key_of_timestamp(latest_timestamp(cells), grain) if with_latest else None
     return account_numbers(month_cells(cells), latest_key)
 
