@@ -77,10 +77,24 @@ def test_sample_is_reproducible_and_within_bounds(spark, data_root):
     t, p, m = read_profile_inputs(spark, f"{data_root}/sf0.01")
     t = t.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
     en = E.enrich_transactions(t, p, m, keep=["place"])
-    a = approx.sample_transactions(en, "place", 0.05, seed=3)
-    again = approx.sample_transactions(E.enrich_transactions(t.repartition(7), p, m, keep=["place"]), "place", 0.05, 3)
+    a = approx.sample_transactions(en, ["place"], 0.05, seed=3)
+    again = approx.sample_transactions(E.enrich_transactions(t.repartition(7), p, m, keep=["place"]), ["place"], 0.05, 3)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, again.collect()))
     n = {r[0]: r[1] for r in en.groupBy("txn_flow").count().collect()}
     k = {r[0]: r[1] for r in a.groupBy("txn_flow").count().collect()}
     for flow, total in n.items():
         assert abs(k.get(flow, 0) - 0.05 * total) <= 4 * (total * 0.05 * 0.95) ** 0.5 + 1
+
+
+def test_matches_of_repeated_catalogue_rows_are_drawn_apart(spark):
+    # Made-up rows: every transaction matches three equal catalogue rows.
+    keys = ["1L AS product_id", "1L AS product_type_id", "CAST(NULL AS BIGINT) AS module_id"]
+    products = spark.range(3).selectExpr(*keys, "'tea' AS product_name")
+    flows = spark.range(1).selectExpr(*keys, "'InFlow' AS txn_flow")
+    txns = spark.range(4000).selectExpr("id AS txn_id", "id AS payer_account_id", *keys, "1.5BD AS amount", "1L AS reward_point",
+                                        "0.5BD AS revenue_amount", "DATE '2024-01-01' AS last_modified_date", "'1:2:3' AS time",
+                                        "'2024-01-01' AS last_modified_date_bs", "DATE '2024-01-01' AS created_date", "'' AS remarks", "id AS place")
+    rows = E.enrich_transactions(txns, products, flows, keep=["place", "catalogue_copy"])
+    sizes = [r["count"] for r in approx.sample_transactions(rows, ["place", "catalogue_copy"], 0.3).groupBy("txn_id").count().collect()]
+    assert abs(sum(sizes) - 3600) < 4 * (12_000 * 0.21) ** 0.5
+    assert abs(sizes.count(1) - 4000 * 3 * 0.3 * 0.49) < 130 and abs(sizes.count(3) - 4000 * 0.027) < 45

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.timeparts import combine_date_time, lenient_date, midnight, month_of_year
@@ -38,11 +38,15 @@ def category_map_distinct(category_map: DataFrame) -> DataFrame:
 
 
 def product_flow_dimension(products: DataFrame, category_map: DataFrame) -> DataFrame:
-    """One row per (catalogue row, distinct flow) on equal product keys, NULL-safe."""
+    """One row per (catalogue row, distinct flow) on equal product keys, NULL-safe.
+
+    ``catalogue_copy`` numbers equal catalogue rows, for jobs that must tell apart what they match.
+    """
+    copy = F.row_number().over(Window.partitionBy(*PRODUCT_KEYS, "product_name").orderBy("product_name"))
     return null_safe_join(
-        products.select(*PRODUCT_KEYS, "product_name"),
+        products.select(*PRODUCT_KEYS, "product_name", copy.alias("catalogue_copy")),
         category_map_distinct(category_map), PRODUCT_KEYS,
-    ).select(*PRODUCT_KEYS, "product_name", "txn_flow")
+    ).select(*PRODUCT_KEYS, "product_name", "txn_flow", "catalogue_copy")
 
 
 def join_products(transactions: DataFrame, products: DataFrame, category_map: DataFrame,

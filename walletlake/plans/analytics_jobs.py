@@ -85,10 +85,11 @@ def approx_profile_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_transactions_by_flow(spark: SparkSession, folder: str, fraction: float = 0.01,
                                 seed: int = 7) -> DataFrame:
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
     transactions = read_transactions(spark, folder).withColumn("place", place)
-    rows = E.enrich_transactions(transactions, read_products(spark, folder), read_category_map(spark, folder), keep=["place"])
-    return approx.sample_transactions(rows, "place", fraction, seed)
+    rows = E.enrich_transactions(transactions, read_products(spark, folder), read_category_map(spark, folder),
+                                 keep=["place", "catalogue_copy"])
+    return approx.sample_transactions(rows, ["place", "catalogue_copy"], fraction, seed)
 
 
 def customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
