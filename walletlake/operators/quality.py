@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletlake.functions.digests import row_digest
 from walletlake.operators.enrich import ENRICHED_CTE, FLOWS, PRODUCT_KEYS
 from walletlake.sources.tables import TRANSACTION_COLUMNS
 
@@ -22,9 +23,10 @@ def transaction_versions(transactions: DataFrame) -> DataFrame:
     """Transaction ids found in several rows: rows, distinct versions, date range.
 
     Rows are first collapsed to distinct versions with a multiplicity (NULL equals NULL),
-    so an id with many exact copies costs one row per version in the second aggregate.
+    so an id with many exact copies costs one row per version in the second aggregate.  Versions
+    of an id are told apart by a digest, so remarks and amounts aren't shuffled.
     """
-    versions = (transactions.groupBy(*TRANSACTION_COLUMNS)
+    versions = (transactions.groupBy("txn_id", "last_modified_date", row_digest(TRANSACTION_COLUMNS).alias("_version"))
                 .agg(F.count(F.lit(1)).alias("_copies")))
     return (versions.groupBy("txn_id").agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"),

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.functions.digests import row_digest
 from walletlake.plans import loader as L
 from walletlake.plans.control_state import ControlStore
 
@@ -62,11 +63,9 @@ def compare_rows(source: DataFrame, target: DataFrame) -> tuple[int, int, int]:
     Equal rows are counted on both sides by a 128-bit digest of all columns; null equals null.
     """
     def digests(df: DataFrame, side: int) -> DataFrame:
-        values = [v for c in source.columns for v in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
-        return df.select(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("second"), *values).alias("b"),
-                         F.lit(1 - side).alias("s"), F.lit(side).alias("t"))
+        return df.select(row_digest(source.columns).alias("row"), F.lit(1 - side).alias("s"), F.lit(side).alias("t"))
 
-    counts = digests(source, 0).unionByName(digests(target, 1)).groupBy("a", "b").agg(F.sum("s").alias("s"), F.sum("t").alias("t"))
+    counts = digests(source, 0).unionByName(digests(target, 1)).groupBy("row").agg(F.sum("s").alias("s"), F.sum("t").alias("t"))
     none = F.lit(0).cast("long")
     return tuple(counts.agg(F.coalesce(F.sum("t"), none), F.coalesce(F.sum(F.greatest(F.col("s") - F.col("t"), none)), none),
                             F.coalesce(F.sum(F.greatest(F.col("t") - F.col("s"), none)), none)).first())
