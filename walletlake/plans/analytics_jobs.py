@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.operators import accounts, approx, customers, models, quality, reports, usage
+from walletlake.operators import accounts, approx, customers, models, quality, remarks, reports, spending, usage
 from walletlake.operators import enrich as E
 from walletlake.operators import profile as P
 from walletlake.plans.profile_jobs import enriched
@@ -123,3 +123,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.similar_names(read_table(spark, folder, "wallet_customers", ("account_id", "full_name")))
+
+
+def remark_topics(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    return remarks.remark_topics(read_transactions(spark, folder), read_products(spark, folder), top)
+
+
+def peak_24h_spending(spark: SparkSession, folder: str) -> DataFrame:
+    return spending.peak_24h_spending(read_transactions(spark, folder), read_category_map(spark, folder))
