@@ -3,8 +3,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from walletlake.llm import ngram_join, textarrays
 from walletlake.llm.components import connected_components
 from walletlake.llm.ngram_join import drop_similar, similar_documents
 
@@ -88,3 +91,40 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = dict(map(tuple, connected_components(links).collect()))
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_overlaps_derived_from_neighbours_equal_counted_ones(spark):
+    draw = random.Random(4)
+    members = []
+    for _ in range(6):
+        base = draw.sample(range(200), 60)
+        members += [sorted({*base[draw.randrange(8):], *draw.sample(range(200), draw.randrange(12))}) for _ in range(8)]
+    sets = spark.createDataFrame([(i, len(m) + i % 3, m) for i, m in enumerate(members)], "set_key long, n int, shared array<long>")
+    near = [(i, max((j for j in range(48) if j != i), key=lambda j: len({*members[i]} & {*members[j]}))) for i in range(0, 48) if i % 5]
+    neighbours = ngram_join._overlaps(spark.createDataFrame(near, "a long, b long"), sets)
+    pairs = spark.createDataFrame([(a, b) for a in range(48) for b in range(a)], "a long, b long")
+    got = {frozenset((r["a"], r["b"])): (r["overlap"], {r["a"]: r["n_a"], r["b"]: r["n_b"]})
+           for r in ngram_join._derived_overlaps(pairs, sets, neighbours).collect()}
+    known = {frozenset(p) for p in near}
+    assert got == {frozenset((a, b)): (len({*members[a]} & {*members[b]}), {a: len(members[a]) + a % 3, b: len(members[b]) + b % 3})
+                   for a in range(48) for b in range(a) if frozenset((a, b)) not in known}
+
+
+def test_very_common_shingles_are_split(make_docs, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COMMON_DOCS", 25)
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [passage + f" d{d // 3} e{d % 3}" for d in range(60)] + [passage] * 30 + ["x y z " + passage, "a b c d e f"]
+    assert result(make_docs(rows)) == brute_force(list(enumerate(rows)))
+
+
+@pytest.mark.parametrize("chunk", [7, 64, 300])
+def test_long_texts_in_pieces_have_the_same_shingles(monkeypatch, chunk):
+    draw = random.Random(chunk)
+    texts = [" ".join("Wx\u00e9"[:draw.randrange(1, 4)] * draw.choice([1, 2, 40]) for _ in range(n)) + " " * draw.randrange(4)
+             for n in (0, 1, 4, 5, 6, 30, 400)] + [" " * 900, "q" * 900, "\n" * 500 + "a b c d" + " " * 500, None]
+    for width in (1, 2, 5):
+        want, offsets = textarrays.shingle_sets(pa.array(texts), width)
+        with monkeypatch.context() as patched:
+            patched.setattr(textarrays, "CHUNK_BYTES", chunk)
+            got, places = textarrays.shingle_sets(pa.array(texts), width)
+        assert np.array_equal(got, want) and np.array_equal(places, offsets)

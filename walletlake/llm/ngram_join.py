@@ -6,7 +6,8 @@ similar enough share one of the first shingles in this order, and an index lists
 those.  Two relations between sets save most of the work on the index:
 
 * Every set is compared with the one it shares most of its first shingles with, its neighbour.
-  What is known about the neighbour then bounds or settles the overlap of two other sets.
+  How much the neighbour shares with other sets is counted once; for the sets around it, only the
+  few shingles in which they differ from it are looked up, and its count is put right by these.
 * Entries of a list form blocks by group and position.  A block is passed over as a whole when
   its sets are in one group already, too small or large, or stand too far back in their order.
 """
@@ -31,10 +32,13 @@ PERCENT = 75
 
 # Shingles that are compared within one task, on average.
 PART_SHINGLES = 1_500_000
-# Documents that show which shingles are very common, about; found in this share of them, a
-# shingle is put last in the order without being counted.  This changes the work, not the result.
-SAMPLE_DOCS = 4000
+# A shingle in this share of all documents, or in this many, is very common: it is put last in the
+# order without being counted in one task.  A sample shows which ones are, by about SAMPLE_HITS
+# documents each.  This changes the work, not the result.
 COMMON_SHARE = 0.02
+COMMON_DOCS = 1_000_000
+SAMPLE_HITS = 80
+# Tasks that very common shingles are dealt to, at least.
 _SALTS = 64
 # Bits that stand for a set's shingles where two sets are compared at a glance.
 _BITS = 1024
@@ -70,11 +74,14 @@ def _explode_hashes(words: int):
 def _pack(words: int, parts: int, common: np.ndarray):
     """Deal the shingles of a batch to ``parts``: 4 bytes each, with the sets they belong to.
 
-    Very common shingles go by their number in ``common`` to parts below 0, spread by set.
+    Very common shingles go by their number in ``common`` to parts below 0, spread by document, for
+    many documents can have the same set.
     """
+    salts = max(_SALTS, parts)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, offsets = shingle_sets(batch.column(0), words)
+            hashes, offsets = shingle_sets(batch.column(1), words)
             if not len(hashes):
                 continue
             keys = _set_keys(hashes, offsets)
@@ -83,7 +90,8 @@ def _pack(words: int, parts: int, common: np.ndarray):
             if len(common):
                 number = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
                 hot = common[number] == hashes
-                part[hot], mark[hot] = -1 - keys[rows[hot]] % _SALTS, number[hot]
+                spread = mix64(np.asarray(batch.column(0).fill_null(-1)).view(np.uint64)) % np.uint64(salts)
+                part[hot], mark[hot] = -1 - spread.astype(np.int32)[rows[hot]], number[hot]
             order = np.argsort(part, kind="stable")
             part, mark, rows = part[order], mark[order], rows[order]
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
@@ -141,10 +149,12 @@ def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_shingles(texts: DataFrame, n_docs: int, words: int) -> np.ndarray:
-    """Hashes, ascending, of shingles in many documents: at most 1 / COMMON_SHARE per document's length."""
-    sample = texts.sample(min(1.0, SAMPLE_DOCS / max(n_docs, 1)), seed=5)
+    """Hashes, ascending, of very common shingles: at most 1 / share per document's length."""
+    share = min(COMMON_SHARE, COMMON_DOCS / max(n_docs, 1))
+    n_sample = SAMPLE_HITS / share
+    sample = texts.sample(min(1.0, n_sample / max(n_docs, 1)), seed=5)
     found = (sample.mapInArrow(_explode_hashes(words), "hash long").groupBy("hash").count()
-             .where(F.col("count") > COMMON_SHARE * min(n_docs, SAMPLE_DOCS)).where("count > 20"))
+             .where(F.col("count") > share * min(n_docs, n_sample)).where("count > 20"))
     return np.sort(np.array([r["hash"] for r in found.collect()], dtype=np.int64).view(np.uint64))
 
 
@@ -161,18 +171,51 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b"))).drop("shared_a", "shared_b"))
 
 
+def _derived_overlaps(pairs: DataFrame, sets: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """As ``_overlaps``, but for a set with a similar neighbour derived from the neighbour's overlap.
+
+    Pairs of a set and its own neighbour are known already and left out.
+    """
+    c = F.col
+    near = (neighbours.withColumn("differing", c("n_a") + c("n_b") - 2 * c("overlap")).where("differing < n_a")
+            .select(c("a").alias("set_key"), c("b").alias("near"), "overlap", "differing"))
+    met = pairs.join(_pair(near, "a").withColumnRenamed("set_key_a", "a"), "a", "left").join(
+        _pair(near, "b").withColumnRenamed("set_key_b", "b"), "b", "left")
+    # Of both sets, x is the one more like its neighbour, and z the other.
+    turned = F.coalesce(c("differing_b") < c("differing_a"), c("differing_b").isNotNull())
+    x, z = (F.struct(c(k).alias("key"), c(f"near_{k}").alias("near"), c(f"overlap_{k}").alias("overlap")) for k in "ab")
+    met = (met.select(F.when(turned, z).otherwise(x).alias("x"), F.when(turned, x).otherwise(z).alias("z"))
+           .where(~F.coalesce(c("x.near") == c("z.key"), F.lit(False)) & ~F.coalesce(c("z.near") == c("x.key"), F.lit(False))))
+    met = materialize(met.select(c("x.key").alias("x"), c("z.key").alias("z"), c("x.near").alias("near"),
+                                 F.coalesce("x.near", "x.key").alias("asked"),
+                                 F.when(c("x.near") == c("z.near"), c("z.overlap")).alias("known")), "met-sets")
+
+    counted = _overlaps(met.where("known IS NULL").select(c("asked").alias("a"), c("z").alias("b")).distinct(), sets)
+    one, other, third = (sets.select(c("set_key").alias(k), c("n").alias(f"n_{k}"), c("shared").alias(f"shared_{k}"))
+                         for k in ("x", "near", "z"))
+    changes = (met.select("x", "near").distinct().join(one, "x").join(other, "near", "left")
+               .select("x", "n_x", F.array_except("shared_x", "shared_near").alias("more"),
+                       F.array_except("shared_near", "shared_x").alias("less")))
+    more, less = (F.coalesce(F.size(F.array_intersect(k, "shared_z")), F.lit(0)) for k in ("more", "less"))
+    change = F.when(c("near").isNull(), 0).otherwise(more - less)
+    return (met.join(counted.select(c("a").alias("asked"), c("b").alias("z"), "overlap"), ["asked", "z"], "left")
+            .join(changes, "x").join(third, "z")
+            .select(c("x").alias("a"), c("z").alias("b"), c("n_x").alias("n_a"), c("n_z").alias("n_b"),
+                    (F.coalesce("known", "overlap") + change).alias("overlap")))
+
+
 def _linked(percent: int) -> Column:
     return F.col("overlap") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("overlap")) * percent
 
 
-def _indexed_sets(texts: DataFrame, measured: DataFrame, words: int, percent: int) -> DataFrame:
+def _indexed_sets(docs: DataFrame, measured: DataFrame, words: int, percent: int) -> DataFrame:
     """Sets that may have a partner: set_key, n, shared (rare shingles first), own (how many
     shingles no other set has; these come before all others) and n_indexed (how many of shared
     are in the index) and bits (see ``_parities``)."""
     totals = measured.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     parts = totals[1] // PART_SHINGLES + 8
-    packed = texts.mapInArrow(_pack(words, parts, _common_shingles(texts, totals[0], words)),
-                              "part int, owners binary, counts binary, marks binary")
+    packed = docs.mapInArrow(_pack(words, parts, _common_shingles(docs.select("text"), totals[0], words)),
+                             "part int, owners binary, counts binary, marks binary")
     shared = (packed.groupBy("part").applyInArrow(_count_sets, "set_key long, n_sets int, shingle long")
               .groupBy("set_key").agg(F.array_sort(F.collect_set(F.struct("n_sets", "shingle")))["shingle"].alias("shared")))
     sizes = measured.groupBy("set_key").agg(F.max("n_shingles").cast("int").alias("n"))
@@ -265,10 +308,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     words, null texts among them, are linked with nothing.  Rows with the same id count as
     documents of their own.  Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col(text))
-    measured = materialize(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).mapInArrow(
-        _measure(words), "doc_id long, n_shingles long, set_key long"), "shingle-sets")
-    sets = materialize(_indexed_sets(texts, measured, words, percent), "indexed-sets")
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    measured = materialize(docs.mapInArrow(_measure(words), "doc_id long, n_shingles long, set_key long"), "shingle-sets")
+    sets = materialize(_indexed_sets(docs, measured, words, percent), "indexed-sets")
     index = materialize(sets.select("set_key", "n", "own", F.posexplode(F.slice("shared", F.lit(1), F.col("n_indexed"))))
                         .select("set_key", "n", "own", (F.col("pos") + F.col("own")).alias("place"), F.col("col").alias("shingle")),
                         "shingle-index")
@@ -276,7 +318,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     groups = connected_components(neighbours.where(_linked(percent)))
     for meet in (_chance_meetings, _candidates):
         entries = _open_lists(index, sets, groups.withColumnRenamed("node", "set_key"), neighbours)
-        links = _overlaps(meet(entries, percent), sets).where(_linked(percent)).select("a", "b")
+        links = _derived_overlaps(meet(entries, percent), sets, neighbours).where(_linked(percent)).select("a", "b")
         groups = connected_components(links.unionByName(groups.toDF("a", "b")))
 
     members = measured.where("n_shingles > 0")

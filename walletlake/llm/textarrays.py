@@ -106,11 +106,59 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray,
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, from one running sum over the whole chunk."""
-    up, down = _POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return mix64((sums[ends] - sums[starts]) * down[starts])
+    """A 64-bit hash of each byte range, from one running sum over the whole chunk.
+
+    Ranges ascend and don't overlap.  Long data is summed block by block, with the same result.
+    """
+    step = max(CHUNK_BYTES, 1)
+    up, down = _POWERS.upto(min(len(data), step) + 1)
+    at_start, at_end = np.zeros(len(starts), dtype=np.uint64), np.zeros(len(ends), dtype=np.uint64)
+    lowered = np.empty(len(starts), dtype=np.uint64)        # inverse power of the base at each start
+    total, scale, unscale = np.zeros(1, dtype=np.uint64), up[:1], down[:1]
+    for lo in range(0, len(data), step):
+        block = data[lo:lo + step]
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum((block.astype(np.uint64) + np.uint64(1)) * up[:len(block)], out=sums[1:])
+        if lo:
+            sums = total + sums * scale
+        a, b = np.searchsorted(starts, [lo, lo + len(block)])
+        at_start[a:b], lowered[a:b] = sums[starts[a:b] - lo], down[starts[a:b] - lo] * unscale
+        a, b = np.searchsorted(ends, [lo, lo + len(block)], side="right")
+        at_end[a:b] = sums[ends[a:b] - lo]
+        last = slice(len(block), len(block) + 1)
+        total, scale, unscale = sums[-1:], scale * up[last], unscale * down[last]
+    return mix64((at_end - at_start) * lowered)
+
+
+def _next_separator(data: np.ndarray, place: int) -> int:
+    """The first white space at or after ``place``, or the end of the data."""
+    separators = np.frombuffer(WHITESPACE, dtype=np.uint8)
+    for lo in range(place, len(data), 1 << 16):
+        found = np.flatnonzero(np.isin(data[lo:lo + (1 << 16)], separators))
+        if len(found):
+            return lo + int(found[0])
+    return len(data)
+
+
+def text_pieces(data: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Cut a long text into pieces of about CHUNK_BYTES, so that every run of ``width`` words lies in one.
+
+    Neighbouring pieces share ``width`` - 1 words.  Only a text with fewer words than ``width`` has
+    a piece with fewer.
+    """
+    start, size = 0, CHUNK_BYTES
+    while True:
+        end = _next_separator(data, start + size)
+        piece = data[start:end]
+        words = word_bounds(piece, np.array([0, len(piece)]))[0]
+        if end < len(data) and len(words) < width:
+            size *= 2                       # very long words
+            continue
+        if start == 0 or len(words) >= width:
+            yield piece
+        if end == len(data):
+            return
+        start, size = start + int(words[1 - width]) if width > 1 else end, CHUNK_BYTES
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,31 +170,43 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     parts, counts = [], []
     for _, _, data, offsets in text_chunks(column):
-        data = lower_ascii(data)
-        starts, ends, bounds = word_bounds(data, offsets)
-        words = hash_ranges(data, starts, ends)
-        n_words = np.diff(bounds)
-        rows = np.repeat(np.arange(len(n_words)), n_words)
-        left = bounds[1:][rows] - np.arange(len(words))     # words from here to the row's end
-        full = np.zeros(len(words), dtype=np.uint64)
-        padded = np.append(words, np.zeros(width, dtype=np.uint64))
-        for k in range(width):
-            following = padded[k:k + len(words)]
-            full = np.where(left > k, mix64(full + following + np.uint64(k + 1)), full)
-        short = n_words < width
-        keep = (left >= width) | (short[rows] & (left == n_words[rows]))
-        rows, full = rows[keep], full[keep]
-        order = np.lexsort((full, rows))
-        rows, full = rows[order], full[order]
-        fresh = np.ones(len(full), dtype=bool)
-        fresh[1:] = (full[1:] != full[:-1]) | (rows[1:] != rows[:-1])
-        parts.append(full[fresh])
-        counts.append(np.bincount(rows[fresh], minlength=len(n_words)))
+        if len(data) > 2 * CHUNK_BYTES:             # one long text
+            found = np.unique(np.concatenate([_shingles(piece, np.array([0, len(piece)]), width)[0]
+                                              for piece in text_pieces(data, width)]))
+            parts.append(found)
+            counts.append([len(found)])
+        else:
+            found, sizes = _shingles(data, offsets, width)
+            parts.append(found)
+            counts.append(sizes)
     if not parts:
         return np.empty(0, np.uint64), np.zeros(1, np.int64)
     return np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
 
 
+def _shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of the rows of one chunk, ascending in each row, and their numbers."""
+    data = lower_ascii(data)
+    starts, ends, bounds = word_bounds(data, offsets)
+    words = hash_ranges(data, starts, ends)
+    n_words = np.diff(bounds)
+    rows = np.repeat(np.arange(len(n_words)), n_words)
+    left = bounds[1:][rows] - np.arange(len(words))     # words from here to the row's end
+    full = np.zeros(len(words), dtype=np.uint64)
+    padded = np.append(words, np.zeros(width, dtype=np.uint64))
+    for k in range(width):
+        following = padded[k:k + len(words)]
+        full = np.where(left > k, mix64(full + following + np.uint64(k + 1)), full)
+    short = n_words < width
+    keep = (left >= width) | (short[rows] & (left == n_words[rows]))
+    rows, full = rows[keep], full[keep]
+    order = np.lexsort((full, rows))
+    rows, full = rows[order], full[order]
+    fresh = np.ones(len(full), dtype=bool)
+    fresh[1:] = (full[1:] != full[:-1]) | (rows[1:] != rows[:-1])
+    return full[fresh], np.bincount(rows[fresh], minlength=len(n_words))
+
+
 def long_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow list<long> column over 64-bit values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
