@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from compare import assert_same_rows, duck_connect
 
 from walletlake.operators import customers as C
@@ -26,6 +28,26 @@ def test_case_order_and_punctuation_do_not_matter(spark):
     assert C.similar_names(table.limit(0)).count() == 0
 
 
+def test_names_of_few_trigrams_are_found(spark):
+    names = ["a", "A", "ab", "ab a", "ab b", "abc", "abcd", "abcd a", "b a"]
+    table = spark.createDataFrame(list(enumerate(names)), "account_id long, full_name string")
+
+    def grams(name):
+        return {f"  {w} "[i:i + 3] for w in name.lower().split() for i in range(len(w) + 1)}
+
+    sets = list(map(grams, names))
+    want = {(a, b): len(x & y) / len(x | y) for a, x in enumerate(sets) for b, y in enumerate(sets)
+            if a < b and len(x & y) * 5 >= len(x | y) * 3}
+    assert len(want) > 3
+    assert {(r["account_a"], r["account_b"]): r["similarity"] for r in C.similar_names(table).collect()} == want
+
+
+def test_names_and_their_trigrams_are_never_broadcast(spark, sf_small):
+    found = C.similar_names(spark.read.parquet(f"{sf_small}/wallet_customers.parquet"))
+    plan = found._jdf.queryExecution().toString()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan)) <= {"gram"}       # one row per trigram there is
+
+
 def test_profile_changes_match_the_statement(spark, sf_small):
     con = duck_connect(sf_small, ["rw_transaction_data", "products", "product_category_map"])
     enriched = enrich_transactions(*read_profile_inputs(spark, sf_small))
