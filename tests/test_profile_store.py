@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from walletlake.operators import profile as P
 from walletlake.operators.enrich import enrich_transactions
+from walletlake.plans import profile_store
 from walletlake.plans.profile_store import ProfileStore, merge_months
 from walletlake.session import work_folder
 from walletlake.sources.tables import read_profile_inputs
@@ -45,3 +46,16 @@ def test_each_month_gives_the_profile_of_all_months_so_far(spark, sf_small, monk
     con = duck_connect(sf_small, ["products", "product_category_map"])
     con.register("rw_transaction_data", txns.toArrow())
     assert_same_rows(store.read(), con, P.CUSTOMER_PROFILE_DATED_SQL)
+
+
+def test_sums_of_a_month_leave_those_before_where_they_are(spark, sf_small, monkeypatch):
+    txns, products, flows = read_profile_inputs(spark, sf_small)
+    txns = some_months(txns).where("last_modified_date IS NOT NULL")
+    monkeypatch.setattr(profile_store, "LAYERS", 2)
+    store, files = ProfileStore(spark, work_folder(spark, "store"), buckets=3), []
+    for end in (dt.date(2022, 5, 1), dt.date(2022, 6, 1), dt.date(2023, 5, 1)):
+        merge_months(store, txns.where(F.col("last_modified_date") < F.lit(end)), products, flows)
+        files.append(set(store.cells.read().inputFiles()))
+    assert files[0] < files[1]
+    assert not files[1] & files[2]                      # added up, as two months lay side by side
+    assert rows(store.read()) == rows(P.customer_profile(enrich_transactions(txns, products, flows)))
