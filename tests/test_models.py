@@ -103,3 +103,19 @@ def test_held_out_months_change_no_score(spark, sf_small):
     for r in models.churn_holdout(changed).collect():
         if r["payer_account_id"] in got:
             assert abs(r["score"] - got[r["payer_account_id"]]["score"]) < 1e-6
+
+
+def test_recommendations_read_the_product_counts_once(spark):
+    # Made-up counts: 30 accounts, each with 4 of 8 products.
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        computed.add(1)
+        return name
+
+    counts = spark.createDataFrame([(a, f"p{(a + i) % 8}", i + 1) for a in range(30) for i in range(4)],
+                                   "payer_account_id long, product_name string, count long")
+    best = models.product_recommendations(counts.withColumn("product_name", counted("product_name")), top=2)
+    assert best.count() == 60
+    assert computed.value == 120

@@ -196,6 +196,7 @@ def product_recommendations(product_frequency: DataFrame, top: int = 5, rank: in
     id lists).  An account gets at least ``top`` candidates more than it has used products, so
     its ``top`` unused ones are exact for the model, and at most twice as many as that.
     """
+    product_frequency = materialize(product_frequency, "product-frequency")      # read many times below
     accounts = product_frequency.select(ACCT).distinct()
     names = product_frequency.select("product_name").distinct()
     account_ids = count_smaller(accounts, {ACCT: "user"})
