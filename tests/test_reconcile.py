@@ -48,6 +48,17 @@ def test_catching_up_equals_a_backfill(spark, sf_small):
         assert targets[0] == targets[1]
 
 
+def test_partitions_are_not_written_by_every_task(spark):
+    row = {"table_id": 1, "hdfs_upload_location": "/lake/", "hdfs_file_name": "days", "partition_by": "part,day",
+           "start_date_time": dt.datetime(2022, 4, 1)}
+    source = spark.range(0, 3000, 1, 6).select("id", (F.col("id") % 5).alias("part"), (F.col("id") % 4).cast("string").alias("day"))
+    for tasks, most in ((None, 20), (3, 22)):           # a partition may lie across the ends of two tasks
+        path, written = L.write_window(source, row, work_folder(spark, "lake"), tasks)
+        target = L.read_target(spark, path, source.schema)
+        assert written == 3000 and Counter(target.collect()) == Counter(source.collect())
+        assert 20 <= len(target.inputFiles()) <= most
+
+
 def test_rows_are_compared_as_often_as_they_occur(spark):
     schema = "a string, b string, `c.d` double"
     source = spark.createDataFrame([("x", None, 1.0)] * 3 + [(None, "x", 1.0), ("y", "", None)], schema)

@@ -14,6 +14,8 @@ from walletlake.plans.control_state import ControlStore
 RECONCILIATION_SCHEMA = ("table_id int, status string, source_rows bigint, target_rows bigint, missing_rows bigint, "
                          "repeated_rows bigint, next_start timestamp_ntz")
 _DAY = 86_400_000_000
+# One task writes about this many partitions, or rows, of a target.
+PARTITIONS_A_TASK, ROWS_A_TASK = 250, 1_000_000
 
 
 def _micros(moment: Column) -> Column:
@@ -41,7 +43,8 @@ def catch_up(store: ControlStore, read_source: L.SourceReader, field_map: DataFr
     if L.is_date(mapped, row["inc_field"]):
         start, end = start.cast("date"), end.cast("date")
     value, start, end = _micros(column), _micros(start), _micros(end)
-    windows = mapped.agg(F.floor((F.max(value) - F.max(start)) / step) + 1).first()[0]
+    partitions = F.approx_count_distinct(F.struct(F.lit(1), *(F.col(f"`{c}`") for c in L.partition_columns(row))))
+    windows, partitions, rows = mapped.agg(F.floor((F.max(value) - F.max(start)) / step) + 1, partitions, F.count(F.lit(1))).first()
     if windows is None or windows < 1:
         return 0
     # The windows that hold a row are neighbours: those that have begun without the ones that are over.
@@ -49,7 +52,7 @@ def catch_up(store: ControlStore, read_source: L.SourceReader, field_map: DataFr
     over = F.greatest(F.ceil((value - end) / step), F.lit(0))
     times = F.when(begun > over, begun - over).otherwise(0).cast("int")
     held = mapped.where(value >= start).withColumn("__times", F.explode(F.array_repeat(F.lit(1), times))).drop("__times")
-    L.write_window(held, row, base)
+    L.write_window(held, row, base, 1 + partitions // PARTITIONS_A_TASK + rows // ROWS_A_TASK)
     days = windows * row["interval_period"]
     moved = control.withColumn("interval_period", F.when(F.col("table_id") == table_id, days).otherwise(F.col("interval_period")))
     store.save(L.advance_windows(moved, [table_id], now).withColumn("interval_period", F.when(
