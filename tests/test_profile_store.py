@@ -48,6 +48,23 @@ def test_each_month_gives_the_profile_of_all_months_so_far(spark, sf_small, monk
     assert_same_rows(store.read(), con, P.CUSTOMER_PROFILE_DATED_SQL)
 
 
+def test_sums_are_not_dealt_into_buckets(spark, sf_small):
+    store = ProfileStore(spark, work_folder(spark, "store"), buckets=3)
+    store.merge(enrich_transactions(*read_profile_inputs(spark, sf_small)), 1)
+    assert len({f.rsplit("/", 2)[1] for f in store.cells.read().inputFiles()}) == 1
+    assert len({f.rsplit("/", 2)[1] for f in store.profile.read().inputFiles()}) == 3
+
+
+def test_latest_and_top_products_come_from_one_ranking(spark):
+    first, second = dt.datetime(2022, 4, 1), dt.datetime(2022, 4, 2)
+    counts = spark.createDataFrame([(1, "b", 2, first), (1, "a", 2, first), (1, None, 9, second), (1, "c", 1, None), (1, "d", 1, first),
+                                    (2, None, 3, second), (3, "x", 1, None), (3, None, 1, None)],
+                                   "payer_account_id long, product_name string, count long, max_dates timestamp_ntz")
+    both = P.latest_used_product(counts).join(P.top_products_wide(counts), P.ACCT)
+    assert rows(P.used_products(counts)) == rows(both)
+    assert both.count() == 2                            # account 2 has no named product
+
+
 def test_sums_of_a_month_leave_those_before_where_they_are(spark, sf_small, monkeypatch):
     txns, products, flows = read_profile_inputs(spark, sf_small)
     txns = some_months(txns).where("last_modified_date IS NOT NULL")
